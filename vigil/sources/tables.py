@@ -39,11 +39,20 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(exact_glob(path))
+    if is_single_file(spark, path):
+        path = exact_glob(path)
+    return reader.parquet(path)
+
+
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names one file rather than a folder of files."""
+    path = path.rstrip("/")
+    files = spark.read.format("parquet").schema(TOPIC_RECORD).load(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rsplit("/", 1)[-1])
 
 
 def exact_glob(path: str) -> str:
-    """A glob matching exactly ``path``; the file stream source needs a glob to accept a single file."""
+    """A glob matching exactly ``path``: the file stream source takes a single file only as a glob."""
     path = path.rstrip("/")
     return f"{path[:-1]}[{path[-1]}]"
 
