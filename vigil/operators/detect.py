@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigil.functions.binding import let
 from vigil.functions.cards import parse_card
 from vigil.functions.network import extract_ipv4
 from vigil.schemas import ALERT_COLUMNS
@@ -44,9 +45,26 @@ def decode_envelope(envelope: DataFrame) -> DataFrame:
     )
 
 
-def matches(payload: Column, sig: Signature) -> Column:
-    """True when the signature matches anywhere in the payload (null for null payloads)."""
-    return payload.rlike(sig.pattern)
+def matches(payload: Column, sig: Signature, lowered: Column | None = None) -> Column:
+    """True when the signature matches anywhere in the payload (null for null payloads).
+
+    When the signature has hints, the regular expression only runs on payloads
+    whose lower-cased text (``lowered``) contains one of them.
+    """
+    if not sig.hints:
+        return payload.rlike(sig.pattern)
+    lowered = F.lower(payload) if lowered is None else lowered
+    hinted = None
+    for hint in sig.hints:
+        cond = lowered.contains(hint)
+        hinted = cond if hinted is None else hinted | cond
+    return hinted & payload.rlike(sig.pattern)
+
+
+def with_lowered_payload(payload: Column, build) -> Column:
+    """Evaluate ``build(lowered)`` with the payload lower-cased once per row, however many
+    signatures test it and wherever the optimizer copies the expression."""
+    return let(F.lower(payload), build)
 
 
 def _detect(decoded: DataFrame, label: str, signatures) -> DataFrame:
@@ -81,18 +99,22 @@ def detect_scanners(decoded: DataFrame, signatures=DEFAULT_SIGNATURES) -> DataFr
     return _detect(decoded, "SCANNER_TOOL", signatures)
 
 
-def log_label(payload: Column, signatures: Sequence[Signature] = DEFAULT_SIGNATURES) -> Column:
+def log_label(payload: Column, signatures: Sequence[Signature] = DEFAULT_SIGNATURES,
+              lowered: Column | None = None) -> Column:
     """First matching signature's label, else NORMAL_TRAFFIC (also for null payloads)."""
+    if lowered is None and any(sig.hints for sig in signatures):
+        return with_lowered_payload(payload, lambda lc: log_label(payload, signatures, lc))
     expr = None
     for sig in signatures:
-        cond = matches(payload, sig)
+        cond = matches(payload, sig, lowered)
         expr = F.when(cond, sig.label) if expr is None else expr.when(cond, sig.label)
     return expr.otherwise(NORMAL_TRAFFIC)
 
 
-def classify_expr(topic: Column, payload: Column, signatures=DEFAULT_SIGNATURES) -> Column:
+def classify_expr(topic: Column, payload: Column, signatures=DEFAULT_SIGNATURES,
+                  lowered: Column | None = None) -> Column:
     """Label for log rows; null outside the log topic."""
-    return F.when(topic == LOG_TOPIC, log_label(payload, signatures))
+    return F.when(topic == LOG_TOPIC, log_label(payload, signatures, lowered))
 
 
 def classify_logs(decoded: DataFrame, signatures=DEFAULT_SIGNATURES) -> DataFrame:
@@ -103,9 +125,11 @@ def classify_logs(decoded: DataFrame, signatures=DEFAULT_SIGNATURES) -> DataFram
     return decoded.withColumn("attack_type", classify_expr(F.col("topic"), F.col("payload"), signatures))
 
 
-def label_expr(topic: Column, payload: Column, signatures=DEFAULT_SIGNATURES) -> Column:
+def label_expr(topic: Column, payload: Column, signatures=DEFAULT_SIGNATURES,
+               lowered: Column | None = None) -> Column:
     """Route by topic: the log label, CARDING_FRAUD for every card record, else null."""
-    return F.coalesce(classify_expr(topic, payload, signatures), F.when(topic == CARD_TOPIC, F.lit(CARDING_FRAUD)))
+    return F.coalesce(classify_expr(topic, payload, signatures, lowered),
+                      F.when(topic == CARD_TOPIC, F.lit(CARDING_FRAUD)))
 
 
 def label_by_topic(decoded: DataFrame, signatures=DEFAULT_SIGNATURES) -> DataFrame:
@@ -197,8 +221,11 @@ def alerts_by_host(envelope: DataFrame, signatures=DEFAULT_SIGNATURES) -> DataFr
 
 def matched_signatures(payload: Column, signatures=DEFAULT_SIGNATURES) -> Column:
     """Labels of every signature matching the payload, in priority order."""
-    hits = F.array(*[F.when(matches(payload, sig), F.lit(sig.label)) for sig in signatures])
-    return F.filter(hits, lambda x: x.isNotNull())
+    def build(lowered: Column) -> Column:
+        hits = F.array(*[F.when(matches(payload, sig, lowered), F.lit(sig.label)) for sig in signatures])
+        return F.filter(hits, lambda x: x.isNotNull())
+
+    return with_lowered_payload(payload, build)
 
 
 def signature_overlap(decoded: DataFrame, signatures=DEFAULT_SIGNATURES) -> DataFrame:

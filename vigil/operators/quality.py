@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.functions.binding import let
 from vigil.functions.cards import looks_like_object
 from vigil.functions.geo import is_valid_point
 from vigil.functions.time import duration_micros
@@ -55,15 +56,20 @@ def _json_type(doc: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(doc, path, "variant"))
 
 
-def card_problem(value: Column) -> Column:
+def parse_document(value: Column) -> Column:
+    """The payload as a JSON document (variant) when it is one complete object, else null."""
+    payload = value.cast("string")
+    return F.when(looks_like_object(payload), F.try_parse_json(payload))
+
+
+def card_problem(value: Column, doc: Column) -> Column:
     """Why a card payload is unusable, or null when it is a usable card.
 
+    ``doc`` is :func:`parse_document` of the payload, computed once beforehand.
     The first reason wins: null_payload, not_json (not one complete JSON
     object), missing_ip (no text ``ip`` member), bad_amount (absent or not a
     JSON number), bad_location (``geoip.location`` is not a valid point).
     """
-    payload = value.cast("string")
-    doc = F.when(looks_like_object(payload), F.try_parse_json(payload))
     amount_type = _json_type(doc, "$.amount")
     amount_is_number = amount_type.isin(*_NUMBER_TYPES) | amount_type.startswith("DECIMAL")
     location = F.try_variant_get(doc, "$.geoip.location", "string")
@@ -80,7 +86,8 @@ def quarantine_card_records(envelope: DataFrame) -> DataFrame:
     Quarantined records still alert: detection labels every card-topic record.
     """
     cards = envelope.filter(F.col("topic") == CARD_TOPIC)
-    return (cards.select("partition", "offset", "timestamp", card_problem(F.col("value")).alias("reason"),
+    reason = let(parse_document(F.col("value")), lambda doc: card_problem(F.col("value"), doc))
+    return (cards.select("partition", "offset", "timestamp", reason.alias("reason"),
                          F.col("value").cast("string").alias("payload"))
             .filter(F.col("reason").isNotNull()))
 

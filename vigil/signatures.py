@@ -11,18 +11,32 @@ from typing import NamedTuple
 
 
 class Signature(NamedTuple):
+    """A labelled pattern.
+
+    ``hints`` optionally lists lower-case literals of which every match of the
+    pattern contains at least one, ignoring ASCII case. They let the engine
+    skip the regular expression on the many payloads that contain none of
+    them; they never change which payloads match.
+    """
+
     label: str
     pattern: str
+    hints: tuple[str, ...] = ()
 
 
 # The detection rules in priority order: (label, regular expression).
 # Signatures 1 and 4 are case-sensitive; a leading (?i) covers every alternative.
 DEFAULT_SIGNATURES: tuple[Signature, ...] = (
-    Signature("SSH_BRUTE_FORCE", r"Failed password|authentication failure"),
-    Signature("SQL_INJECTION", r"(?i)UNION\s+SELECT|' OR '1'='1|sleep\(\d+\)"),
-    Signature("XSS_ATTACK", r"(?i)<script>|javascript:|onerror="),
-    Signature("PATH_TRAVERSAL", r"\.\./\.\./|/etc/passwd"),
-    Signature("SCANNER_TOOL", r"(?i)nmap|masscan|dirbuster"),
+    Signature("SSH_BRUTE_FORCE", r"Failed password|authentication failure",
+              ("failed password", "authentication failure")),
+    Signature("SQL_INJECTION", r"(?i)UNION\s+SELECT|' OR '1'='1|sleep\(\d+\)",
+              ("union", "' or '1'='1", "sleep(")),
+    Signature("XSS_ATTACK", r"(?i)<script>|javascript:|onerror=",
+              ("<script>", "javascript:", "onerror=")),
+    Signature("PATH_TRAVERSAL", r"\.\./\.\./|/etc/passwd",
+              ("../../", "/etc/passwd")),
+    Signature("SCANNER_TOOL", r"(?i)nmap|masscan|dirbuster",
+              ("nmap", "masscan", "dirbuster")),
 )
 
 NORMAL_TRAFFIC = "NORMAL_TRAFFIC"
