@@ -8,7 +8,7 @@ with per-key aggregations that Spark combines map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.network import has_address
@@ -35,6 +35,21 @@ def pair_columns(has_id: bool) -> list[str]:
     return cols + (["log_doc_id", "fraud_doc_id"] if has_id else [])
 
 
+def _bucketed_sides(alerts_for_logs: DataFrame, alerts_for_cards: DataFrame, width: int):
+    logs, _, has_id = _log_and_card_sides(alerts_for_logs)
+    _, cards, _ = _log_and_card_sides(alerts_for_cards)
+    log_bucket = F.floor(F.unix_micros("log_ts") / F.lit(width))
+    logs = logs.withColumn("bucket", F.explode(F.array(log_bucket, log_bucket + 1)))
+    cards = cards.withColumn("card_bucket", F.floor(F.unix_micros("fraud_ts") / F.lit(width)))
+    return logs, cards, has_id
+
+
+def _pair_condition(logs: DataFrame, cards: DataFrame, width: int) -> Column:
+    return ((logs["source_ip"] == cards["card_ip"]) & (logs["bucket"] == cards["card_bucket"])
+            & (cards["fraud_ts"] >= logs["log_ts"])
+            & (cards["fraud_ts"] <= logs["log_ts"] + F.expr(f"INTERVAL {width} MICROSECONDS")))
+
+
 def correlate_feeds(alerts: DataFrame, within: str = "1 hour") -> DataFrame:
     """Pair each log alert with the card alerts of the same address in ``[t, t + within]``.
 
@@ -44,14 +59,8 @@ def correlate_feeds(alerts: DataFrame, within: str = "1 hour") -> DataFrame:
     buckets (tasks) instead of one. The residual condition keeps both ends.
     """
     width = duration_micros(within)
-    logs, cards, has_id = _log_and_card_sides(alerts)
-    log_bucket = F.floor(F.unix_micros("log_ts") / F.lit(width))
-    logs = logs.withColumn("bucket", F.explode(F.array(log_bucket, log_bucket + 1)))
-    cards = cards.withColumn("card_bucket", F.floor(F.unix_micros("fraud_ts") / F.lit(width)))
-    cond = ((logs["source_ip"] == cards["card_ip"]) & (logs["bucket"] == cards["card_bucket"])
-            & (cards["fraud_ts"] >= logs["log_ts"])
-            & (F.unix_micros(cards["fraud_ts"]) <= F.unix_micros(logs["log_ts"]) + F.lit(width)))
-    return logs.join(cards, cond, "inner").select(*pair_columns(has_id))
+    logs, cards, has_id = _bucketed_sides(alerts, alerts, width)
+    return logs.join(cards, _pair_condition(logs, cards, width), "inner").select(*pair_columns(has_id))
 
 
 def correlate_feed_streams(logs_alerts: DataFrame, card_alerts: DataFrame, within: str = "1 hour",
@@ -59,17 +68,15 @@ def correlate_feed_streams(logs_alerts: DataFrame, card_alerts: DataFrame, withi
     """Stream-stream version of :func:`correlate_feeds` with watermarks on both sides.
 
     ``logs_alerts`` and ``card_alerts`` are two streaming reads of the alert
-    table. The time-range condition lets Spark drop each side's state once the
-    watermark passes the interval.
+    table. The same (address, bucket) key keeps each key's state small; the
+    time-range condition lets Spark drop each side's state once the watermark
+    passes the interval.
     """
-    logs, _, has_id = _log_and_card_sides(logs_alerts)
-    _, cards, _ = _log_and_card_sides(card_alerts)
+    width = duration_micros(within)
+    logs, cards, has_id = _bucketed_sides(logs_alerts, card_alerts, width)
     logs = logs.withWatermark("log_ts", watermark)
     cards = cards.withWatermark("fraud_ts", watermark)
-    cond = ((logs["source_ip"] == cards["card_ip"])
-            & (cards["fraud_ts"] >= logs["log_ts"])
-            & (cards["fraud_ts"] <= logs["log_ts"] + F.expr(f"INTERVAL {duration_micros(within)} MICROSECONDS")))
-    return logs.join(cards, cond, "inner").select(*pair_columns(has_id))
+    return logs.join(cards, _pair_condition(logs, cards, width), "inner").select(*pair_columns(has_id))
 
 
 def campaign_edges(alerts: DataFrame) -> DataFrame:

@@ -108,7 +108,7 @@ def attack_map(located: DataFrame, cell_degrees: float = 5) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("alert_count")))
 
 
-def geographic_coverage(located: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def geographic_coverage(located: DataFrame, approx: bool = False, rsd: float = 0.02) -> DataFrame:
     """Per country: alerts, distinct addresses and distinct cities.
 
     ``approx`` swaps exact distinct counts for HyperLogLog++ sketches, which

@@ -199,7 +199,7 @@ def new_source_ips(alerts: DataFrame, now, recent: str = "1 day") -> DataFrame:
             .filter(F.col("first_seen") >= since))
 
 
-def distinct_source_ips_approx(alerts: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_source_ips_approx(alerts: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per UTC day and type: exact alert count and a HyperLogLog++ estimate of addresses."""
     return (with_address(alerts)
             .groupBy(utc_date(F.col("alert_time")).alias("day"), "attack_type")

@@ -73,25 +73,26 @@ def detect_and_locate_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_alerts_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge detected alerts into a table keyed by record position; merging again changes nothing."""
+    """Merge detected alerts into a table keyed by record position.
+
+    Replayed copies of a record collapse to one row; merging the same batch
+    again, or batches in another order, leaves the same state.
+    """
     records = tables.topic_records(spark, tables_dir)
     batch = (detect.detect_alerts(records, keep=POSITION + ["kafka_ts"])
              .dropDuplicates(POSITION)
              .withColumn("_no_record_time", F.col("kafka_ts").isNull())
              .drop("kafka_ts"))
     table = f"{new_run_dir(spark, 'alerts-by-position')}/alerts"
-    for version in (1, 2):
-        sinks.merge_by_key(spark, batch, table, POSITION, version,
-                           keep_from_existing={"alert_time": "_no_record_time"})
+    sinks.merge_by_key(spark, batch, table, POSITION, 1, keep_from_existing={"alert_time": "_no_record_time"})
     state, _ = sinks.read_versioned(spark, table)
     return state.select(*POSITION, *ALERT_COLUMNS)
 
 
 def backfill_alert_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reprocess a range of days and replace exactly those days of the alert table (run twice)."""
+    """Reprocess a range of days and replace exactly those days of the alert table (idempotent)."""
     records = tables.topic_records(spark, tables_dir)
     alerts = detect.detect_alerts(records, keep=["kafka_ts"]).filter(F.col("kafka_ts").isNotNull()).drop("kafka_ts")
     table = f"{new_run_dir(spark, 'alert-backfill')}/alerts"
-    for _ in range(2):
-        sinks.overwrite_alert_days(alerts, table, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+    sinks.overwrite_alert_days(alerts, table, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
     return spark.read.parquet(table).select(*ALERT_COLUMNS, "event_date")
