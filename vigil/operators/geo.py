@@ -17,9 +17,9 @@ from vigil.functions.geo import parse_point
 from vigil.functions.network import has_address, ipv4_to_long, is_private
 from vigil.signatures import CARDING_FRAUD
 
-# Largest range table that is broadcast to every task (rows); beyond it the
+# Largest range table broadcast to every task (rows, about 50 MB of blocks); beyond it the
 # lookup is a shuffled hash join on the /16 block, with adaptive skew splits.
-BROADCAST_RANGE_LIMIT = 2_000_000
+BROADCAST_RANGE_LIMIT = 500_000
 
 _BLOCK_BITS = 16
 

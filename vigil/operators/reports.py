@@ -228,13 +228,18 @@ def store_replay_duplicates(alerts: DataFrame) -> DataFrame:
 
     Copies are grouped by every column but ``doc_id`` and ``ingested_at``; the
     kept copy is the earliest ingested (then smallest id). One row per other copy.
-    Content groups hold a handful of copies, so the one shuffle has no hot key.
+    A 64-bit content hash is counted first, so only rows whose hash occurs more
+    than once (the replays plus rare collisions) are shuffled and ordered in
+    full; collisions are then separated by the exact content.
     """
     from pyspark.sql import Window
 
     content = [c for c in alerts.columns if c not in ("doc_id", "ingested_at")]
-    w = Window.partitionBy(*content).orderBy(F.col("ingested_at").asc(), F.col("doc_id").asc())
-    ranked = alerts.select(
+    hashed = alerts.withColumn("_h", F.xxhash64(*content))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi")
+    w = Window.partitionBy("_h", *content).orderBy(F.col("ingested_at").asc(), F.col("doc_id").asc())
+    ranked = candidates.select(
         "doc_id", "ingested_at",
         F.row_number().over(w).alias("rn"),
         F.first("doc_id").over(w).alias("kept_doc_id"),

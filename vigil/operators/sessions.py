@@ -2,10 +2,13 @@
 
 A plain window ``partitionBy(source_ip).orderBy(alert_time)`` would put every
 alert of a hot address into one task. Instead rows are cut into (address,
-time bucket) slices: each slice is ordered on its own, and only one summary
-row per slice (its last time, its last session start) is ordered per address
-to carry state across slice borders. The per-address work is then on
-summaries, whose number grows with time span, not with alert volume.
+time slice) partitions and ordered only within a slice, giving local runs.
+Each local run is aggregated to one partial row, and only these partial rows
+are ordered per address to stitch runs that continue across a slice border.
+The per-address work is then on partials, whose number grows with sessions
+and time span, not with alert volume; the data is read once and shuffled
+twice (by slice, then by address), and the final merge reuses the second
+shuffle's partitioning.
 """
 
 from __future__ import annotations
@@ -17,45 +20,36 @@ from vigil.functions.network import has_address
 from vigil.functions.time import duration_micros
 
 
-def session_starts(alerts: DataFrame, gap: str = "5 minutes", bucket: str = "1 hour",
-                   key: str = "source_ip") -> DataFrame:
-    """Add ``session_start`` to every row that has an address.
+def attack_sessions(alerts: DataFrame, gap: str = "5 minutes", bucket: str = "1 hour") -> DataFrame:
+    """``source_ip, session_start, session_end, alert_count, attack_types`` per session.
 
-    A row starts a session when the previous row of its key is more than
-    ``gap`` earlier (equal times stay together). ``bucket`` is the slice width.
+    A row continues the session when it is at most ``gap`` after the previous
+    row of its address (equal times stay together); ``bucket`` is the slice width.
+    Rows without an address are skipped.
     """
     g = duration_micros(gap)
-    b = duration_micros(bucket)
-    rows = (alerts.filter(has_address(F.col(key)))
-            .withColumn("_t", F.unix_micros("alert_time"))
-            .withColumn("_b", F.floor(F.col("_t") / F.lit(b))))
-    by_key = Window.partitionBy(key).orderBy("_b")
-    slice_max = (rows.groupBy(key, "_b").agg(F.max("_t").alias("_bmax"))
-                 .withColumn("_prev_bmax", F.lag("_bmax").over(by_key))
-                 .drop("_bmax"))
-    in_slice = Window.partitionBy(key, "_b").orderBy("_t")
-    prev = F.coalesce(F.lag("_t").over(in_slice), F.col("_prev_bmax"))
-    marked = (rows.join(slice_max, [key, "_b"])
-              .withColumn("_start", F.when(prev.isNull() | (F.col("_t") - prev > F.lit(g)), F.col("_t")))
-              .withColumn("_run_start",
-                          F.max("_start").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))))
-    carried = (marked.groupBy(key, "_b").agg(F.max("_start").alias("_slice_start"))
-               .withColumn("_carried", F.last("_slice_start", ignorenulls=True)
-                           .over(by_key.rowsBetween(Window.unboundedPreceding, -1)))
-               .drop("_slice_start"))
-    return (marked.join(carried, [key, "_b"])
-            .withColumn("_session", F.coalesce("_run_start", "_carried"))
-            .drop("_t", "_b", "_prev_bmax", "_start", "_run_start", "_carried"))
-
-
-def attack_sessions(alerts: DataFrame, gap: str = "5 minutes", bucket: str = "1 hour") -> DataFrame:
-    """``source_ip, session_start, session_end, alert_count, attack_types`` per session."""
-    marked = session_starts(alerts, gap, bucket)
-    return (marked.groupBy("source_ip", "_session")
-            .agg(F.min("alert_time").alias("session_start"),
-                 F.max("alert_time").alias("session_end"),
-                 F.count(F.lit(1)).alias("alert_count"),
-                 F.sort_array(F.collect_set("attack_type")).alias("attack_types"))
+    width = duration_micros(bucket)
+    rows = (alerts.filter(has_address(F.col("source_ip")))
+            .select("source_ip", "attack_type", F.unix_micros("alert_time").alias("_t"))
+            .withColumn("_b", F.floor(F.col("_t") / F.lit(width))))
+    in_slice = Window.partitionBy("source_ip", "_b").orderBy("_t")
+    prev = F.lag("_t").over(in_slice)
+    local = (rows.withColumn("_start", F.when(prev.isNull() | (F.col("_t") - prev > F.lit(g)), F.col("_t")))
+             .withColumn("_run", F.max("_start").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))))
+    partials = (local.groupBy("source_ip", "_b", "_run")
+                .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"),
+                     F.count(F.lit(1)).alias("_n"), F.collect_set("attack_type").alias("_types")))
+    by_address = Window.partitionBy("source_ip").orderBy("_b", "_first")
+    prev_last = F.lag("_last").over(by_address)
+    stitched = (partials
+                .withColumn("_new", F.when(prev_last.isNull() | (F.col("_first") - prev_last > F.lit(g)),
+                                           F.col("_first")))
+                .withColumn("_session", F.max("_new").over(by_address.rowsBetween(Window.unboundedPreceding, 0))))
+    return (stitched.groupBy("source_ip", "_session")
+            .agg(F.timestamp_micros(F.min("_first")).alias("session_start"),
+                 F.timestamp_micros(F.max("_last")).alias("session_end"),
+                 F.sum("_n").alias("alert_count"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("_types")))).alias("attack_types"))
             .drop("_session"))
 
 
