@@ -53,12 +53,32 @@ def duckdb_rows(tables_dir: str, sql: str):
     return con.sql(sql).fetchall()
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, repr(round(v, 3) if isinstance(v, float) else v)) for v in row)
+
+
+def same_rows(got_rows, want_rows, digits: int = 6) -> tuple[bool, str]:
+    """Equal as multisets; floats equal when rounded, or else within a relative 1e-9."""
+    got, want = normalize(got_rows, digits), normalize(want_rows, digits)
+    if got == want:
+        return True, ""
+    loose_got = sorted(normalize(got_rows, 15).elements(), key=_sort_key)
+    loose_want = sorted(normalize(want_rows, 15).elements(), key=_sort_key)
+    if len(loose_got) == len(loose_want) and all(_close(a, b) for a, b in zip(loose_got, loose_want)):
+        return True, ""
+    missing, extra = want - got, got - want
+    return False, (f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
+                   f"missing e.g. {list(missing)[:3]}; extra e.g. {list(extra)[:3]}")
+
+
 def assert_same_rows(spark_df, tables_dir: str, sql: str, digits: int = 6) -> None:
-    got = normalize(spark_df.collect(), digits)
-    want = normalize(duckdb_rows(tables_dir, sql), digits)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"missing e.g. {list(missing)[:3]}; extra e.g. {list(extra)[:3]}"
-    )
+    ok, message = same_rows(spark_df.collect(), duckdb_rows(tables_dir, sql), digits)
+    assert ok, message
