@@ -120,3 +120,14 @@ def test_complete_snapshot_counts_every_row_once(spark):
         live.start_snapshot_query(counts, f"{work}/table", f"{work}/ckpt").awaitTermination()
     got = {r.attack_type: r.alert_count for r in live.latest_snapshot(spark, f"{work}/table").collect()}
     assert got == {"XSS_ATTACK": 10, "SQL_INJECTION": 10}
+
+
+def test_read_topics_keeps_listed_topics(spark):
+    work = tempfile.mkdtemp(prefix="topics-test-")
+    rows = _records(0, 3) + [(None, b"{}", "fraud_alerts", 0, 9, T0, 0), (None, b"x", "metrics", 0, 10, T0, 0)]
+    spark.createDataFrame(rows, TOPIC_RECORD).write.parquet(f"{work}/landing")
+    batch = tables.read_topics(spark, ["syslogs", "fraud_alerts"], path=f"{work}/landing")
+    assert batch.count() == 4
+    stream = tables.read_topics(spark, ["fraud_alerts"], path=f"{work}/landing", streaming=True)
+    live.start_append_query(stream, f"{work}/out", f"{work}/ckpt").awaitTermination()
+    assert spark.read.parquet(f"{work}/out").count() == 1

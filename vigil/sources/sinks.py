@@ -24,12 +24,28 @@ def with_event_date(alerts: DataFrame, time_col: str = "alert_time") -> DataFram
     return alerts.withColumn("event_date", utc_date(F.col(time_col)))
 
 
-def publish_topics(envelope: DataFrame, path: str, checkpoint: str | None = None, trigger: dict | None = None):
+def publish_topics(envelope: DataFrame, path: str | None = None, checkpoint: str | None = None,
+                   trigger: dict | None = None, sink_format: str = "parquet", options: dict | None = None):
     """Append envelope rows to a topic store partitioned by ``topic``.
 
     The store is readable again with the topic-record layout. Streams need a
     ``checkpoint``; the started query is returned (``None`` for tables).
+    With ``sink_format="kafka"`` the rows' ``topic``, ``key`` and ``value`` are
+    produced to the broker named in ``options``.
     """
+    if sink_format != "parquet":
+        records = envelope.select("topic", "key", "value")
+        writer = records.writeStream if records.isStreaming else records.write.mode("append")
+        writer = writer.format(sink_format)
+        for key, value in (options or {}).items():
+            writer = writer.option(key, value)
+        if records.isStreaming:
+            if not checkpoint:
+                raise ValueError("a streaming write needs a checkpoint path")
+            return (writer.option("checkpointLocation", checkpoint)
+                    .trigger(**(trigger or {"availableNow": True})).start())
+        writer.save()
+        return None
     if envelope.isStreaming:
         if not checkpoint:
             raise ValueError("a streaming write needs a checkpoint path")
@@ -45,12 +61,28 @@ def read_topic_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TOPIC_RECORD).parquet(path).select(*TOPIC_RECORD.fieldNames())
 
 
-def write_alerts(alerts: DataFrame, path: str, checkpoint: str | None = None, trigger: dict | None = None):
+def write_alerts(alerts: DataFrame, path: str | None = None, checkpoint: str | None = None,
+                 trigger: dict | None = None, sink_format: str = "parquet", options: dict | None = None):
     """Append alerts, nested structs intact, to a Parquet table partitioned by ``event_date``.
 
     For a stream this starts and returns the query (file sink, exactly once);
-    ``checkpoint`` is required.
+    ``checkpoint`` is required. Another ``sink_format`` (a search-index
+    connector, for instance) receives the alert columns with ``options``.
     """
+    if sink_format != "parquet":
+        writer = alerts.writeStream if alerts.isStreaming else alerts.write.mode("append")
+        writer = writer.format(sink_format)
+        for key, value in (options or {}).items():
+            writer = writer.option(key, value)
+        if alerts.isStreaming:
+            if not checkpoint:
+                raise ValueError("a streaming write needs a checkpoint path")
+            return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+        if path:
+            writer.save(path)
+        else:
+            writer.save()
+        return None
     dated = with_event_date(alerts)
     if dated.isStreaming:
         if not checkpoint:

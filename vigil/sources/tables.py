@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigil.schemas import IP_RANGE, STORED_ALERT, SYSLOG_LINE, TOPIC_RECORD
 
@@ -71,3 +72,38 @@ def ip_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "alert_store")
+
+
+def read_topics(
+    spark: SparkSession,
+    topics: list[str],
+    source_format: str = "parquet",
+    options: dict | None = None,
+    streaming: bool = False,
+    path: str | None = None,
+) -> DataFrame:
+    """Read several topics as one envelope table (key, value, topic, timestamp, ...).
+
+    ``parquet``: landed records at ``path`` with the fixed topic-record schema,
+    keeping the listed topics (pushed down to the scan). ``kafka``: a
+    subscription to the listed topics; streams start at ``latest`` unless
+    ``options`` say otherwise, and ``minPartitions`` / ``maxOffsetsPerTrigger``
+    pass through ``options`` for parallelism and back-pressure.
+    """
+    options = dict(options or {})
+    if source_format == "kafka":
+        options.setdefault("subscribe", ",".join(topics))
+        if streaming:
+            options.setdefault("startingOffsets", "latest")
+        reader = spark.readStream if streaming else spark.read
+        reader = reader.format("kafka")
+        for key, value in options.items():
+            reader = reader.option(key, value)
+        return reader.load()
+    if path is None:
+        raise ValueError("a file source needs a path")
+    if streaming:
+        records = stream_table(spark, path, "topic_records", options.get("maxFilesPerTrigger"))
+    else:
+        records = spark.read.schema(TOPIC_RECORD).parquet(path)
+    return records.filter(F.col("topic").isin(*topics))

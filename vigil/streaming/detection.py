@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from vigil.operators.detect import detect_alerts
-from vigil.signatures import DEFAULT_SIGNATURES
+from vigil.signatures import CARD_TOPIC, DEFAULT_SIGNATURES, LOG_TOPIC
 from vigil.sources import sinks, tables
 
 
@@ -36,9 +36,7 @@ def run_detection(
         records = tables.stream_table(spark, source, "topic_records",
                                       (source_options or {}).get("maxFilesPerTrigger"))
     else:
-        reader = spark.readStream.format(source_format)
-        for k, v in (source_options or {}).items():
-            reader = reader.option(k, v)
-        records = reader.load()
+        records = tables.read_topics(spark, [LOG_TOPIC, CARD_TOPIC], source_format, source_options,
+                                     streaming=True)
     alerts = detect_alerts(records, signatures)
     return sinks.write_alerts(alerts, sink, checkpoint=checkpoint, trigger=trigger)
