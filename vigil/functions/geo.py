@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vigil.functions.binding import let
+
 _NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # Exactly two comma-separated finite decimals, white space allowed around each.
 _POINT = rf"^\s*({_NUMBER})\s*,\s*({_NUMBER})\s*\z"
@@ -15,12 +17,15 @@ def parse_point(location: Column) -> tuple[Column, Column]:
 
     Valid: two numbers, latitude first within [-90, 90], longitude within
     [-180, 180], bounds included. ``NaN``, empty parts and a third part are invalid.
+    The text is matched once and the pair is bound once per row.
     """
-    matches = location.rlike(_POINT)
-    lat = F.when(matches, F.regexp_extract(location, _POINT, 1).cast("double"))
-    lon = F.when(matches, F.regexp_extract(location, _POINT, 2).cast("double"))
-    valid = lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
-    return F.when(valid, lat), F.when(valid, lon)
+    pair = F.when(location.rlike(_POINT), F.split(location, ",").try_cast("array<double>"))
+
+    def checked(p: Column) -> Column:
+        return F.when(p[0].between(-90.0, 90.0) & p[1].between(-180.0, 180.0), p)
+
+    point = let(pair, checked)
+    return point[0], point[1]
 
 
 def is_valid_point(location: Column) -> Column:

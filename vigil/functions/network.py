@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vigil.functions.binding import let
 from vigil.signatures import IPV4_PATTERN
 
 # Exactly four dot-separated groups of 1 to 3 ASCII digits, nothing around them.
@@ -33,14 +34,15 @@ def ipv4_to_long(ip: Column) -> Column:
     """Number of a usable IPv4 address (a*2^24 + b*2^16 + c*2^8 + d), else null.
 
     Usable means exactly four groups of 1 to 3 ASCII digits, each at most 255.
+    The text is matched once; the four octets are bound once per row.
     """
-    octets = [F.regexp_extract(ip, _DOTTED_QUAD, i).cast("long") for i in range(1, 5)]
-    number = (octets[0] * F.lit(16777216) + octets[1] * F.lit(65536)
-              + octets[2] * F.lit(256) + octets[3])
-    in_range = octets[0] <= 255
-    for octet in octets[1:]:
-        in_range = in_range & (octet <= 255)
-    return F.when(ip.rlike(_DOTTED_QUAD) & in_range, number)
+    octets = F.when(ip.rlike(_DOTTED_QUAD), F.split(ip, r"\.").try_cast("array<bigint>"))
+
+    def number(o: Column) -> Column:
+        in_range = (o[0] <= 255) & (o[1] <= 255) & (o[2] <= 255) & (o[3] <= 255)
+        return F.when(in_range, o[0] * F.lit(16777216) + o[1] * F.lit(65536) + o[2] * F.lit(256) + o[3])
+
+    return let(octets, number)
 
 
 def _address_number(text: str) -> int:
