@@ -131,3 +131,23 @@ def test_late_records_match_brute_force(spark, bucket_size):
         if earlier and r[5] < max(earlier) - dt.timedelta(minutes=10):
             want.append((r[3], r[4], (max(earlier) - r[5]).total_seconds()))
     assert got == sorted(want) and want
+
+
+@pytest.mark.parametrize("bucket", ["10 minutes", "1 hour"])
+def test_pairs_with_finer_buckets_are_the_same(spark, bucket):
+    df = spark.createDataFrame(_alerts(13), STORED_ALERT)
+    default = {(r.log_doc_id, r.fraud_doc_id) for r in correlate.correlate_feeds(df, "1 hour").collect()}
+    finer = correlate.correlate_feeds(df, "1 hour", bucket=bucket)
+    assert finer.count() == len(default)
+    assert {(r.log_doc_id, r.fraud_doc_id) for r in finer.collect()} == default
+
+
+def test_campaigns_on_a_long_chain(spark):
+    # ip0 - u00 - ip1 - u01 - ip2 ... : one component whose smallest user is u00.
+    rows = []
+    for i in range(40):
+        for ip in (f"9.9.9.{i}", f"9.9.9.{i + 1}"):
+            rows.append((f"c{i}-{ip}", T0, "CARDING_FRAUD", ip, f"u{i:02d}", NO_GEO, (1.0, "USD", "t", "DECLINED"),
+                         "m", T0))
+    out = correlate.attack_campaigns(spark.createDataFrame(rows, STORED_ALERT)).collect()
+    assert [(r.campaign_id, r.user_count, r.ip_count, r.alert_count) for r in out] == [("u00", 40, 41, 80)]

@@ -35,11 +35,14 @@ def pair_columns(has_id: bool) -> list[str]:
     return cols + (["log_doc_id", "fraud_doc_id"] if has_id else [])
 
 
-def _bucketed_sides(alerts_for_logs: DataFrame, alerts_for_cards: DataFrame, width: int):
+def _bucketed_sides(alerts_for_logs: DataFrame, alerts_for_cards: DataFrame, within: int, width: int):
+    """Both sides keyed by time bucket: a card alert by its own bucket, a log alert by
+    every bucket that ``[t, t + within]`` touches (``within / width + 1`` of them)."""
     logs, _, has_id = _log_and_card_sides(alerts_for_logs)
     _, cards, _ = _log_and_card_sides(alerts_for_cards)
-    log_bucket = F.floor(F.unix_micros("log_ts") / F.lit(width))
-    logs = logs.withColumn("bucket", F.explode(F.array(log_bucket, log_bucket + 1)))
+    first = F.floor(F.unix_micros("log_ts") / F.lit(width))
+    last = F.floor((F.unix_micros("log_ts") + F.lit(within)) / F.lit(width))
+    logs = logs.withColumn("bucket", F.explode(F.sequence(first, last)))
     cards = cards.withColumn("card_bucket", F.floor(F.unix_micros("fraud_ts") / F.lit(width)))
     return logs, cards, has_id
 
@@ -50,17 +53,19 @@ def _pair_condition(logs: DataFrame, cards: DataFrame, width: int) -> Column:
             & (cards["fraud_ts"] <= logs["log_ts"] + F.expr(f"INTERVAL {width} MICROSECONDS")))
 
 
-def correlate_feeds(alerts: DataFrame, within: str = "1 hour") -> DataFrame:
+def correlate_feeds(alerts: DataFrame, within: str = "1 hour", bucket: str | None = None) -> DataFrame:
     """Pair each log alert with the card alerts of the same address in ``[t, t + within]``.
 
-    Equi-join on (address, time bucket of width ``within``): a card alert sits in
-    one bucket and a log alert is offered to its own bucket and the next, so
-    every pair is found exactly once and a busy address spreads over many
-    buckets (tasks) instead of one. The residual condition keeps both ends.
+    Equi-join on (address, time bucket; ``bucket`` defaults to ``within``): a
+    card alert sits in one bucket and a log alert is offered to every bucket
+    its interval touches, so every pair is found exactly once and a busy
+    address spreads over many buckets (tasks) instead of one; a finer
+    ``bucket`` spreads it further. The residual condition keeps both ends.
     """
-    width = duration_micros(within)
-    logs, cards, has_id = _bucketed_sides(alerts, alerts, width)
-    return logs.join(cards, _pair_condition(logs, cards, width), "inner").select(*pair_columns(has_id))
+    span = duration_micros(within)
+    width = duration_micros(bucket) if bucket else span
+    logs, cards, has_id = _bucketed_sides(alerts, alerts, span, width)
+    return logs.join(cards, _pair_condition(logs, cards, span), "inner").select(*pair_columns(has_id))
 
 
 def correlate_feed_streams(logs_alerts: DataFrame, card_alerts: DataFrame, within: str = "1 hour",
@@ -72,11 +77,11 @@ def correlate_feed_streams(logs_alerts: DataFrame, card_alerts: DataFrame, withi
     time-range condition lets Spark drop each side's state once the watermark
     passes the interval.
     """
-    width = duration_micros(within)
-    logs, cards, has_id = _bucketed_sides(logs_alerts, card_alerts, width)
+    span = duration_micros(within)
+    logs, cards, has_id = _bucketed_sides(logs_alerts, card_alerts, span, span)
     logs = logs.withWatermark("log_ts", watermark)
     cards = cards.withWatermark("fraud_ts", watermark)
-    return logs.join(cards, _pair_condition(logs, cards, width), "inner").select(*pair_columns(has_id))
+    return logs.join(cards, _pair_condition(logs, cards, span), "inner").select(*pair_columns(has_id))
 
 
 def campaign_edges(alerts: DataFrame) -> DataFrame:
@@ -104,7 +109,12 @@ def connected_users(edges: DataFrame, checkpoint_every: int = 1) -> DataFrame:
     while True:
         rounds += 1
         ip_labels = (pairs.join(labels, "user").groupBy("ip").agg(F.min("label").alias("label")))
-        new_labels = (pairs.join(ip_labels, "ip").groupBy("user").agg(F.min("label").alias("label")))
+        hop = pairs.join(ip_labels, "ip").groupBy("user").agg(F.min("label").alias("label"))
+        # Jump: a user also takes the label of the user its label names, which
+        # roughly doubles the distance a label travels per round on long chains.
+        parent = hop.select(F.col("user").alias("label"), F.col("label").alias("parent_label"))
+        new_labels = (hop.join(parent, "label", "left")
+                      .select("user", F.least("label", F.coalesce("parent_label", "label")).alias("label")))
         if rounds % checkpoint_every == 0:
             new_labels = new_labels.checkpoint(eager=True)
         changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "user")
