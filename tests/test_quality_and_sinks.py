@@ -6,6 +6,7 @@ Every line and record here is made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -160,3 +161,26 @@ def test_approximate_reports_stay_within_bounds(spark, data_root):
     for r in alert_jobs.distinct_source_ips_approx(spark, tables_dir).collect():
         want = exact[(r.day, r.attack_type)]
         assert abs(r.distinct_ips - want) <= (0.05 * want if want > 100 else 5)
+
+
+def test_position_table_rewrites_only_touched_blocks(spark):
+    from vigil.plans.pipelines import merge_alerts_by_position
+    table = tempfile.mkdtemp(prefix="position-test-") + "/alerts"
+    keys = ["topic", "partition", "offset", "kafka_ts"]
+
+    def alerts(offsets):
+        return detect.detect_alerts(_detected(spark, offsets), keep=keys)
+
+    merge_alerts_by_position(spark, alerts([1, 2, 2, 3]), table)
+    first = spark.read.parquet(table)
+    kept_time = first.filter(F.col("partition") == 1).first().alert_time
+    untouched = f"{table}/topic=syslogs/partition=1/offset_block=0"
+    files_before = set(os.listdir(untouched))
+    merge_alerts_by_position(spark, alerts([3, 4]).filter(F.col("partition") == 0), table)
+    # A batch without records of partition 1 leaves that partition's files alone.
+    assert set(os.listdir(untouched)) == files_before
+    merge_alerts_by_position(spark, alerts([1, 2]), table)
+    merge_alerts_by_position(spark, alerts([1, 2]), table)
+    state = spark.read.parquet(table)
+    assert sorted((r.partition, r.offset) for r in state.collect()) == [(0, 1), (0, 2), (0, 3), (0, 4), (1, 0)]
+    assert state.filter(F.col("partition") == 1).first().alert_time == kept_time

@@ -79,14 +79,28 @@ def upsert_alerts_by_position(spark: SparkSession, tables_dir: str) -> DataFrame
     again, or batches in another order, leaves the same state.
     """
     records = tables.topic_records(spark, tables_dir)
-    batch = (detect.detect_alerts(records, keep=POSITION + ["kafka_ts"])
-             .dropDuplicates(POSITION)
+    table = f"{new_run_dir(spark, 'alerts-by-position')}/alerts"
+    merge_alerts_by_position(spark, detect.detect_alerts(records, keep=POSITION + ["kafka_ts"]), table)
+    return spark.read.parquet(table).select(*POSITION, *ALERT_COLUMNS)
+
+
+# Offsets per partition folder of the position-keyed alert table.
+OFFSET_BLOCK = 1_000_000
+
+
+def merge_alerts_by_position(spark: SparkSession, alerts: DataFrame, table: str) -> None:
+    """Merge alerts carrying ``topic, partition, offset, kafka_ts`` into the position-keyed table.
+
+    Replayed copies collapse to one row; new offsets land in the newest offset
+    blocks, so a batch rewrites only the blocks it touches. A record without a
+    time keeps the alert time first written for it.
+    """
+    batch = (alerts.dropDuplicates(POSITION)
+             .withColumn("offset_block", F.floor(F.col("offset") / F.lit(OFFSET_BLOCK)))
              .withColumn("_no_record_time", F.col("kafka_ts").isNull())
              .drop("kafka_ts"))
-    table = f"{new_run_dir(spark, 'alerts-by-position')}/alerts"
-    sinks.merge_by_key(spark, batch, table, POSITION, 1, keep_from_existing={"alert_time": "_no_record_time"})
-    state, _ = sinks.read_versioned(spark, table)
-    return state.select(*POSITION, *ALERT_COLUMNS)
+    sinks.upsert_partitions(spark, batch, table, POSITION, ["topic", "partition", "offset_block"],
+                            keep_from_existing={"alert_time": "_no_record_time"})
 
 
 def backfill_alert_days(spark: SparkSession, tables_dir: str) -> DataFrame:

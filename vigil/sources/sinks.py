@@ -155,3 +155,42 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[
                     .otherwise(F.col(col_name)))
         merged = carried.unionByName(replaced.select(*columns))
     write_version(merged, path, version)
+
+
+def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
+                      partition_cols: list[str], keep_from_existing: dict | None = None) -> None:
+    """Upsert ``updates`` into the Parquet table at ``path``, rewriting only touched partitions.
+
+    The table is partitioned by ``partition_cols``, which must be functions of
+    ``keys`` (for record positions: topic, partition and an offset block), so
+    a key always lands in the same partition. Existing rows of the partitions
+    that ``updates`` touches are read (pruned at run time by the join on the
+    partition columns), rows with an updated key are replaced, and exactly
+    those partitions are overwritten; all others stay untouched. Merging the
+    same updates twice gives the same table. ``keep_from_existing`` maps a
+    column to a boolean column of ``updates``: where it is true and the key
+    already exists, the existing value is kept.
+    """
+    flags = list((keep_from_existing or {}).values())
+    columns = [c for c in updates.columns if c not in flags]
+    try:
+        table = spark.read.parquet(path)
+    except AnalysisException:
+        table = None
+    if table is None:
+        merged = updates.select(*columns)
+    else:
+        touched = updates.select(*partition_cols).distinct()
+        base = table.join(touched, partition_cols, "left_semi").select(*columns)
+        carried = base.join(updates.select(*keys), keys, "left_anti")
+        replaced = updates
+        if keep_from_existing:
+            old = base.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in keep_from_existing])
+            replaced = updates.join(old, keys, "left")
+            for col_name, flag in keep_from_existing.items():
+                replaced = replaced.withColumn(
+                    col_name, F.when(F.col(flag) & F.col(f"_old_{col_name}").isNotNull(), F.col(f"_old_{col_name}"))
+                    .otherwise(F.col(col_name)))
+        merged = carried.unionByName(replaced.select(*columns))
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols).parquet(path))
