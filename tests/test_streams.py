@@ -15,7 +15,7 @@ from vigil.operators import correlate, detect, reports, sessions
 from vigil.schemas import STORED_ALERT, TOPIC_RECORD
 from vigil.sources import tables
 from vigil.streaming import live
-from vigil.streaming.detection import run_detection
+from vigil.streaming.detection import run_detection, stop_detection
 
 T0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 NO_GEO = (None, None, None)
@@ -131,3 +131,16 @@ def test_read_topics_keeps_listed_topics(spark):
     stream = tables.read_topics(spark, ["fraud_alerts"], path=f"{work}/landing", streaming=True)
     live.start_append_query(stream, f"{work}/out", f"{work}/ckpt").awaitTermination()
     assert spark.read.parquet(f"{work}/out").count() == 1
+
+
+def test_continuous_detection_stops_cleanly_and_resumes(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    landing, sink, ckpt = f"{work}/landing", f"{work}/alerts", f"{work}/ckpt"
+    spark.createDataFrame(_records(0, 10), TOPIC_RECORD).write.parquet(f"{landing}/part1")
+    query = run_detection(spark, landing, sink, ckpt, trigger={"processingTime": "1 second"})
+    query.processAllAvailable()
+    stop_detection(query)
+    assert not query.isActive
+    spark.createDataFrame(_records(10, 5), TOPIC_RECORD).write.parquet(f"{landing}/part2")
+    run_detection(spark, landing, sink, ckpt).awaitTermination()
+    assert spark.read.parquet(sink).count() == 15

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,3 +42,16 @@ def run_detection(
                                      streaming=True)
     alerts = detect_alerts(records, signatures)
     return sinks.write_alerts(alerts, sink, checkpoint=checkpoint, trigger=trigger)
+
+
+def stop_detection(query: StreamingQuery, timeout: float = 60.0) -> None:
+    """Stop a detection stream cleanly.
+
+    Waits until no micro-batch is in flight (or ``timeout`` seconds pass) and
+    then stops the query; committed batches are in the sink and the
+    checkpoint, so the next start resumes after them.
+    """
+    deadline = time.monotonic() + timeout
+    while query.isActive and query.status.get("isTriggerActive") and time.monotonic() < deadline:
+        time.sleep(0.2)
+    query.stop()
