@@ -136,11 +136,11 @@ def test_read_topics_keeps_listed_topics(spark):
 def test_continuous_detection_stops_cleanly_and_resumes(spark):
     work = tempfile.mkdtemp(prefix="stream-test-")
     landing, sink, ckpt = f"{work}/landing", f"{work}/alerts", f"{work}/ckpt"
-    spark.createDataFrame(_records(0, 10), TOPIC_RECORD).write.parquet(f"{landing}/part1")
+    spark.createDataFrame(_records(0, 10), TOPIC_RECORD).write.parquet(f"{landing}/batch=1")
     query = run_detection(spark, landing, sink, ckpt, trigger={"processingTime": "1 second"})
     query.processAllAvailable()
     stop_detection(query)
     assert not query.isActive
-    spark.createDataFrame(_records(10, 5), TOPIC_RECORD).write.parquet(f"{landing}/part2")
+    spark.createDataFrame(_records(10, 5), TOPIC_RECORD).write.parquet(f"{landing}/batch=2")
     run_detection(spark, landing, sink, ckpt).awaitTermination()
     assert spark.read.parquet(sink).count() == 15
