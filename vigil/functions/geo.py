@@ -12,8 +12,8 @@ _NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _POINT = rf"^\s*({_NUMBER})\s*,\s*({_NUMBER})\s*\z"
 
 
-def parse_point(location: Column) -> tuple[Column, Column]:
-    """Return ``(lat, lon)`` doubles; both null unless the text is a valid point.
+def point_pair(location: Column) -> Column:
+    """``array(lat, lon)`` of doubles, or null unless the text is a valid point.
 
     Valid: two numbers, latitude first within [-90, 90], longitude within
     [-180, 180], bounds included. ``NaN``, empty parts and a third part are invalid.
@@ -24,11 +24,9 @@ def parse_point(location: Column) -> tuple[Column, Column]:
     def checked(p: Column) -> Column:
         return F.when(p[0].between(-90.0, 90.0) & p[1].between(-180.0, 180.0), p)
 
-    point = let(pair, checked)
-    return point[0], point[1]
+    return let(pair, checked)
 
 
 def is_valid_point(location: Column) -> Column:
-    """True when ``location`` is a valid ``lat,lon`` point (see :func:`parse_point`)."""
-    lat, _ = parse_point(location)
-    return lat.isNotNull()
+    """True when ``location`` is a valid ``lat,lon`` point (see :func:`point_pair`)."""
+    return point_pair(location).isNotNull()

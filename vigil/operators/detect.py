@@ -1,7 +1,7 @@
 """Detection: decode landed records, label them, reshape both feeds into alerts.
 
-The whole job is one stateless projection and filter, so it runs unchanged on
-a static table or a stream, stays inside whole-stage code generation, and
+The whole job is one stateless projection and filter of built-in expressions,
+so it runs unchanged on a static table or a stream, never leaves the JVM and
 never shuffles. Signatures are folded in as literal patterns (compiled once
 per task), never joined from a rule table.
 """

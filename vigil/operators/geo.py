@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.geo import parse_point
+from vigil.functions.binding import let
+from vigil.functions.geo import point_pair
 from vigil.functions.network import has_address, ipv4_to_long, is_private
 from vigil.signatures import CARDING_FRAUD
 
@@ -95,9 +96,12 @@ def enrich_geoip(alerts: DataFrame, ranges: DataFrame, broadcast: bool | None =
 
 
 def locate_alerts(alerts: DataFrame) -> DataFrame:
-    """Add ``lat`` and ``lon`` from ``geoip.location``; both null unless it is a valid point."""
-    lat, lon = parse_point(F.col("geoip.location"))
-    return alerts.withColumn("lat", lat).withColumn("lon", lon)
+    """Add ``lat`` and ``lon`` from ``geoip.location``; both null unless it is a valid point.
+
+    The pair is projected once and then split, so the text is parsed once per row.
+    """
+    return (alerts.withColumn("_point", point_pair(F.col("geoip.location")))
+            .withColumn("lat", F.col("_point")[0]).withColumn("lon", F.col("_point")[1]).drop("_point"))
 
 
 def attack_map(located: DataFrame, cell_degrees: float = 5) -> DataFrame:
@@ -128,11 +132,13 @@ def geographic_coverage(located: DataFrame, approx: bool = False, rsd: float = 0
 
 def geoip_miss_reason(source_ip: Column) -> Column:
     """Why an address finds no range: no_address, invalid_address, private_address or no_range."""
-    number = ipv4_to_long(source_ip)
-    return (F.when(~has_address(source_ip) | source_ip.isNull(), F.lit("no_address"))
-            .when(number.isNull(), F.lit("invalid_address"))
-            .when(is_private(number), F.lit("private_address"))
-            .otherwise(F.lit("no_range")))
+    def classify(number: Column) -> Column:
+        return (F.when(~has_address(source_ip) | source_ip.isNull(), F.lit("no_address"))
+                .when(number.isNull(), F.lit("invalid_address"))
+                .when(is_private(number), F.lit("private_address"))
+                .otherwise(F.lit("no_range")))
+
+    return let(ipv4_to_long(source_ip), classify)
 
 
 def geoip_misses(located: DataFrame) -> DataFrame:

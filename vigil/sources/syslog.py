@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigil.functions.binding import let
 from vigil.signatures import LOG_TOPIC
 
 # RFC 3164 header, matched against the whole line: optional <PRI>, then
@@ -23,12 +24,22 @@ def syslog_to_envelope(lines: DataFrame, line_col: str = "value", received_at: s
     IP address is kept as given, so detection may later take it for the source.
     """
     line = F.col(line_col)
-    has_header = line.rlike(SYSLOG_HEADER)
-    part = [F.regexp_extract(line, SYSLOG_HEADER, i) for i in range(1, 6)]
-    templated = F.concat_ws(" ", *part)
+    # One regex pass rewrites a header line to DATE (always 15 characters) followed
+    # directly by "HOST PROGRAM PID MSG"; a line without a header comes back unchanged,
+    # and a rewritten line always differs from its input.
+    rewritten = F.regexp_replace(line, SYSLOG_HEADER, "$1$2 $3 $4 $5")
+
+    def reshape(r):
+        has_header = r != line
+        rest = F.substring(r, 16, 1 << 30)
+        host = F.substring_index(rest, " ", 1)
+        value = F.when(has_header, F.concat(F.substring(r, 1, 15), F.lit(" "), rest)).otherwise(line)
+        return F.struct(F.when(has_header, F.encode(host, "UTF-8")).alias("key"),
+                        F.encode(value, "UTF-8").alias("value"))
+
+    # The struct is projected once, then split, so the regex runs once per line.
     return lines.select(
         F.lit(LOG_TOPIC).alias("topic"),
-        F.when(has_header, F.encode(part[1], "UTF-8")).alias("key"),
-        F.encode(F.when(has_header, templated).otherwise(line), "UTF-8").alias("value"),
+        let(rewritten, reshape).alias("_shaped"),
         F.col(received_at).alias("timestamp"),
-    )
+    ).select("topic", "_shaped.key", "_shaped.value", "timestamp")
