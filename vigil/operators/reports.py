@@ -208,13 +208,16 @@ def distinct_source_ips_approx(alerts: DataFrame, rsd: float = 0.02) -> DataFram
 
 
 def burst_alerts(alerts: DataFrame, attack_type: str = "SSH_BRUTE_FORCE", window: str = "1 minute",
-                 slide: str | None = None, threshold: int = 5) -> DataFrame:
+                 slide: str | None = None, threshold: int = 5, watermark: str | None = None) -> DataFrame:
     """Addresses with at least ``threshold`` alerts of one type in a UTC-aligned window.
 
     Tumbling by default, sliding when ``slide`` is set (each row then counts in
-    ``window / slide`` windows). Labels are not changed. On streams, put a
-    watermark on ``alert_time`` first so that closed windows are emitted once.
+    ``window / slide`` windows). Labels are not changed. On a stream, pass
+    ``watermark`` (for example ``"10 minutes"``) so that state stays bounded and
+    each closed window is emitted once in append mode; rows behind it may be dropped.
     """
+    if watermark:
+        alerts = alerts.withWatermark("alert_time", watermark)
     win = F.window("alert_time", window, slide) if slide else F.window("alert_time", window)
     return (with_address(alerts).filter(F.col("attack_type") == attack_type)
             .groupBy(win.alias("w"), "source_ip")

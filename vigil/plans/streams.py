@@ -75,8 +75,8 @@ def top_source_ips_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def burst_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live SSH bursts: closed one-minute windows with five or more failures, appended once."""
-    alerts = _stream(spark, tables_dir, "alert_store").withWatermark("alert_time", WATERMARK)
-    bursts = reports.burst_alerts(alerts, "SSH_BRUTE_FORCE", "1 minute", None, 5)
+    alerts = _stream(spark, tables_dir, "alert_store")
+    bursts = reports.burst_alerts(alerts, "SSH_BRUTE_FORCE", "1 minute", None, 5, watermark=WATERMARK)
     return _appended(spark, bursts, "burst-alerts")
 
 

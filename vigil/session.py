@@ -7,8 +7,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC time, adaptive execution with skew handling.
+# Settings every job relies on: UTC time, adaptive execution with skew handling,
+# RocksDB for streaming state; the web UI stays off unless a caller turns it on.
 DEFAULT_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
