@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigil.operators import detect, geo, quality
 from vigil.schemas import ALERT_COLUMNS
@@ -47,15 +48,17 @@ def dedupe_replayed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Envelope problems of landed records, written to a quarantine table and read back."""
     out = f"{new_run_dir(spark, 'record-problems')}/problems"
-    quality.validate_topic_records(tables.topic_records(spark, tables_dir)).write.parquet(out)
-    return spark.read.parquet(out)
+    problems = quality.validate_topic_records(tables.topic_records(spark, tables_dir))
+    problems.write.parquet(out)
+    return spark.read.schema(problems.schema).parquet(out)
 
 
 def quarantine_card_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unusable card records with their reason, written to a quarantine table and read back."""
     out = f"{new_run_dir(spark, 'card-quarantine')}/quarantine"
-    quality.quarantine_card_records(tables.topic_records(spark, tables_dir)).write.parquet(out)
-    return spark.read.parquet(out)
+    quarantined = quality.quarantine_card_records(tables.topic_records(spark, tables_dir))
+    quarantined.write.parquet(out)
+    return spark.read.schema(quarantined.schema).parquet(out)
 
 
 def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +72,7 @@ def detect_and_locate_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     located = geo.enrich_geoip(alerts, tables.ip_ranges(spark, tables_dir))
     out = f"{new_run_dir(spark, 'located-alerts')}/alerts"
     sinks.write_alerts(located, out)
-    return spark.read.parquet(out).select(*ALERT_COLUMNS)
+    return sinks.read_alerts(spark, out)
 
 
 def upsert_alerts_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,8 +83,10 @@ def upsert_alerts_by_position(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     records = tables.topic_records(spark, tables_dir)
     table = f"{new_run_dir(spark, 'alerts-by-position')}/alerts"
-    merge_alerts_by_position(spark, detect.detect_alerts(records, keep=POSITION + ["kafka_ts"]), table)
-    return spark.read.parquet(table).select(*POSITION, *ALERT_COLUMNS)
+    alerts = detect.detect_alerts(records, keep=POSITION + ["kafka_ts"])
+    merge_alerts_by_position(spark, alerts, table)
+    stored = T.StructType(list(alerts.drop("kafka_ts").schema.fields) + [T.StructField("offset_block", T.LongType())])
+    return spark.read.schema(stored).parquet(table).select(*POSITION, *ALERT_COLUMNS)
 
 
 # Offsets per partition folder of the position-keyed alert table.
@@ -109,4 +114,4 @@ def backfill_alert_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     alerts = detect.detect_alerts(records, keep=["kafka_ts"]).filter(F.col("kafka_ts").isNotNull()).drop("kafka_ts")
     table = f"{new_run_dir(spark, 'alert-backfill')}/alerts"
     sinks.overwrite_alert_days(alerts, table, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
-    return spark.read.parquet(table).select(*ALERT_COLUMNS, "event_date")
+    return sinks.read_alerts(spark, table, with_date=True)

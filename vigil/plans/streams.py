@@ -34,13 +34,16 @@ def _run(query) -> None:
 def _snapshot(spark, aggregated, name, mode="complete", keys=None, finish=None) -> DataFrame:
     run = new_run_dir(spark, name)
     _run(live.start_snapshot_query(aggregated, f"{run}/table", f"{run}/checkpoint", mode, keys, finish))
-    return live.latest_snapshot(spark, f"{run}/table")
+    latest = live.latest_snapshot(spark, f"{run}/table")
+    if latest is None:  # no micro-batch ran: the input was empty
+        return spark.createDataFrame([], aggregated.schema)
+    return latest
 
 
 def _appended(spark, df, name, partition_by=None) -> DataFrame:
     run = new_run_dir(spark, name)
     _run(live.start_append_query(df, f"{run}/table", f"{run}/checkpoint", partition_by=partition_by))
-    return spark.read.parquet(f"{run}/table")
+    return spark.read.schema(df.schema).parquet(f"{run}/table")
 
 
 def _top_types(counts: DataFrame) -> DataFrame:
@@ -135,4 +138,4 @@ def run_detection_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = tables.table_path(tables_dir, "topic_records")
     for _ in range(2):
         _run(run_detection(spark, source, f"{run}/alerts", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/alerts").select(*ALERT_COLUMNS)
+    return sinks.read_alerts(spark, f"{run}/alerts")

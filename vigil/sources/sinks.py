@@ -11,10 +11,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from vigil.functions.time import utc_date
-from vigil.schemas import TOPIC_RECORD
+from vigil.schemas import ALERT, ALERT_COLUMNS, TOPIC_RECORD
 
 VERSION = "version"
 
@@ -94,6 +95,13 @@ def write_alerts(alerts: DataFrame, path: str | None = None, checkpoint: str | N
     return None
 
 
+def read_alerts(spark: SparkSession, path: str, with_date: bool = False) -> DataFrame:
+    """Read an alert table written by :func:`write_alerts` (empty tables included)."""
+    schema = T.StructType(list(ALERT.fields) + [T.StructField("event_date", T.DateType())])
+    table = spark.read.schema(schema).parquet(path)
+    return table if with_date else table.select(*ALERT_COLUMNS)
+
+
 def overwrite_alert_days(alerts: DataFrame, path: str, first_day: dt.date, last_day: dt.date) -> None:
     """Replace exactly the ``event_date`` partitions from ``first_day`` to ``last_day``.
 
