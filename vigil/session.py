@@ -20,12 +20,34 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(app_name: str = "vigil", master: str | None = None, conf: dict | None = None) -> SparkSession:
-    """Create or reuse a session with :data:`DEFAULT_CONF` plus ``conf``."""
+# Sizing for a large cluster reading on the order of 100 TB: ~256 MB input splits, many
+# initial shuffle partitions that adaptive execution coalesces to ~256 MB each, skewed
+# partitions split above 512 MB, broadcasts only below 64 MB (the /16 block table of the
+# range lookup fits), RocksDB state with changelog checkpoints for long-running streams.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
+def build_session(app_name: str = "vigil", master: str | None = None, conf: dict | None = None,
+                  profile: str = "default") -> SparkSession:
+    """Create or reuse a session with :data:`DEFAULT_CONF` plus ``conf``.
+
+    ``profile="cluster"`` adds :data:`CLUSTER_CONF` (partition sizing for very
+    large inputs); ``conf`` always wins.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    sizing = CLUSTER_CONF if profile == "cluster" else {}
+    for key, value in {**DEFAULT_CONF, **sizing, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
