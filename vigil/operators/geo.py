@@ -84,15 +84,18 @@ def enrich_geoip(alerts: DataFrame, ranges: DataFrame, broadcast: bool | None =
         F.col("block").alias("_rblock"), F.col("ip_start").alias("_rstart"), F.col("ip_end").alias("_rend"),
         F.struct("location", "country_name", "city_name").alias("_rgeo"),
     )
-    if broadcast:
-        blocks = F.broadcast(blocks)
     keyed = alerts.withColumn("_ipnum", number).withColumn("_block", F.shiftright("_ipnum", _BLOCK_BITS))
     cond = ((keyed["_block"] == blocks["_rblock"])
             & keyed["_ipnum"].between(blocks["_rstart"], blocks["_rend"]))
-    joined = keyed.join(blocks, cond, "left")
-    # A matched range always yields a non-null struct, even when its fields are null.
     geo = F.coalesce(F.col("_rgeo"), F.col("geoip"))
-    return joined.select(*[geo.alias("geoip") if c == "geoip" else F.col(c) for c in alerts.columns])
+    out = [geo.alias("geoip") if c == "geoip" else F.col(c) for c in alerts.columns]
+    if broadcast:
+        # A matched range always yields a non-null struct, even when its fields are null.
+        return keyed.join(F.broadcast(blocks), cond, "left").select(*out)
+    # Shuffled: rows with nothing to look up (a third of the table may be one such key)
+    # bypass the join instead of all hashing to one partition.
+    lookup = keyed.filter(F.col("_block").isNotNull()).join(blocks, cond, "left").select(*out)
+    return lookup.unionByName(keyed.filter(F.col("_block").isNull()).select(*alerts.columns))
 
 
 def locate_alerts(alerts: DataFrame) -> DataFrame:
