@@ -184,3 +184,18 @@ def test_position_table_rewrites_only_touched_blocks(spark):
     state = spark.read.parquet(table)
     assert sorted((r.partition, r.offset) for r in state.collect()) == [(0, 1), (0, 2), (0, 3), (0, 4), (1, 0)]
     assert state.filter(F.col("partition") == 1).first().alert_time == kept_time
+
+
+@pytest.mark.parametrize("accuracy", [100, 10000])
+def test_exact_quantile_matches_numpy(spark, accuracy):
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    groups = {"a": rng.exponential(100.0, 5000), "b": rng.integers(0, 30, 4000).astype(float),
+              "c": np.array([7.0]), "d": rng.normal(0, 1, 3)}
+    rows = [(k, float(v)) for k, vs in groups.items() for v in vs] + [("a", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r._n, r._q) for r in reports.exact_quantile_by_group(df, ["g"], "v", 0.95, accuracy).collect()}
+    for k, vs in groups.items():
+        assert got[k][0] == len(vs)
+        assert got[k][1] == pytest.approx(float(np.percentile(vs, 95)), rel=1e-12, abs=1e-12)

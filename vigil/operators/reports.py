@@ -93,16 +93,66 @@ def processing_latency(alerts: DataFrame, processed_at: str = "ingested_at", buc
                        exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Per bucket of alert time: ``alert_count, avg_ms, p95_ms, max_ms`` of the processing delay.
 
-    ``exact`` uses the interpolated percentile, which keeps every value of a
-    bucket in memory; at scale pass ``exact=False`` for the streaming
-    quantile sketch (``percentile_approx``) whose rank error is ``1/accuracy``.
+    ``exact`` gives the linearly interpolated percentile without holding a
+    bucket's values in one task (see :func:`exact_quantile_by_group`);
+    ``exact=False`` returns the sketch's value (``percentile_approx``, rank
+    error ``1/accuracy``) in a single aggregation.
     """
-    lat = latency_ms(F.col(processed_at), F.col("alert_time"))
-    p95 = (F.percentile(lat, F.lit(0.95)) if exact
-           else F.percentile_approx(lat, F.lit(0.95), F.lit(accuracy)))
-    return (alerts.groupBy(floor_time(F.col("alert_time"), bucket).alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("alert_count"), F.avg(lat).alias("avg_ms"),
-                 p95.cast("double").alias("p95_ms"), F.max(lat).alias("max_ms")))
+    rows = alerts.select(floor_time(F.col("alert_time"), bucket).alias("window_start"),
+                         latency_ms(F.col(processed_at), F.col("alert_time")).alias("lat"))
+    if not exact:
+        return (rows.groupBy("window_start")
+                .agg(F.count(F.lit(1)).alias("alert_count"), F.avg("lat").alias("avg_ms"),
+                     F.percentile_approx("lat", F.lit(0.95), F.lit(accuracy)).cast("double").alias("p95_ms"),
+                     F.max("lat").alias("max_ms")))
+    return exact_quantile_by_group(rows, ["window_start"], "lat", 0.95, accuracy).select(
+        "window_start", F.col("_n").alias("alert_count"), F.col("_avg").alias("avg_ms"),
+        F.col("_q").alias("p95_ms"), F.col("_max").alias("max_ms"))
+
+
+def exact_quantile_by_group(df: DataFrame, keys: list[str], value: str, q: float,
+                            accuracy: int = 10000) -> DataFrame:
+    """Exact interpolated quantile ``q`` of ``value`` per group, plus ``_n``, ``_avg``, ``_max``.
+
+    The quantile is ``x[floor(r)] + (r - floor(r)) * (x[ceil(r)] - x[floor(r)])`` with
+    ``r = q * (n - 1)`` over the sorted non-null values. A mergeable sketch first
+    brackets the two target ranks with a narrow value band per group; only
+    values inside the band (about ``6 n / accuracy`` of them) are ordered, so no
+    group is ever held in one task. A group whose band misses a target (only
+    possible for small groups) orders all of its values instead.
+    """
+    from pyspark.sql import Window
+
+    margin = 3.0 / accuracy
+    vals = df.filter(F.col(value).isNotNull())
+    stats = (vals.groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("_n"), F.avg(value).alias("_avg"), F.max(value).alias("_max"),
+                  F.percentile_approx(value, F.array(F.lit(max(0.0, q - margin)), F.lit(min(1.0, q + margin))),
+                                      F.lit(accuracy)).alias("_band")))
+    marked = (vals.join(stats.select(*keys, "_band"), keys)
+              .withColumn("_below", F.col(value) < F.col("_band")[0])
+              .withColumn("_inside", F.col(value).between(F.col("_band")[0], F.col("_band")[1])))
+    counts = (marked.groupBy(*keys)
+              .agg(F.count_if("_below").alias("_nbelow"), F.count_if("_inside").alias("_ninside")))
+    rank = F.lit(q) * (F.col("_n") - 1)
+    targets = (stats.join(counts, keys)
+               .withColumn("_r", rank)
+               .withColumn("_lo", F.floor("_r").cast("long"))
+               .withColumn("_hi", F.ceil("_r").cast("long"))
+               .withColumn("_banded", (F.col("_nbelow") <= F.col("_lo"))
+                           & (F.col("_hi") < F.col("_nbelow") + F.col("_ninside"))))
+    candidates = (marked.join(targets.select(*keys, "_banded", "_nbelow", "_lo", "_hi"), keys)
+                  .filter(~F.col("_banded") | F.col("_inside")))
+    in_group = Window.partitionBy(*keys).orderBy(value)
+    ranked = candidates.withColumn(
+        "_rank", F.row_number().over(in_group) - 1 + F.when(F.col("_banded"), F.col("_nbelow")).otherwise(0))
+    picked = (ranked.filter((F.col("_rank") == F.col("_lo")) | (F.col("_rank") == F.col("_hi")))
+              .groupBy(*keys)
+              .agg(F.max(F.when(F.col("_rank") == F.col("_lo"), F.col(value))).alias("_xlo"),
+                   F.max(F.when(F.col("_rank") == F.col("_hi"), F.col(value))).alias("_xhi")))
+    return (targets.join(picked, keys)
+            .withColumn("_q", F.col("_xlo") + (F.col("_r") - F.col("_lo")) * (F.col("_xhi") - F.col("_xlo")))
+            .select(*keys, "_n", "_avg", "_max", "_q"))
 
 
 def topic_throughput(decoded: DataFrame, bucket: str = "1 hour") -> DataFrame:
