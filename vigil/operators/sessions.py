@@ -20,7 +20,7 @@ from vigil.functions.network import has_address
 from vigil.functions.time import duration_micros
 
 
-def attack_sessions(alerts: DataFrame, gap: str = "5 minutes", bucket: str = "1 hour") -> DataFrame:
+def attack_sessions(alerts: DataFrame, gap: str = "5 minutes", bucket: str = "10 minutes") -> DataFrame:
     """``source_ip, session_start, session_end, alert_count, attack_types`` per session.
 
     A row continues the session when it is at most ``gap`` after the previous
