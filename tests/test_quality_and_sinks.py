@@ -199,3 +199,13 @@ def test_exact_quantile_matches_numpy(spark, accuracy):
     for k, vs in groups.items():
         assert got[k][0] == len(vs)
         assert got[k][1] == pytest.approx(float(np.percentile(vs, 95)), rel=1e-12, abs=1e-12)
+
+
+def test_versioned_table_keeps_a_bounded_number_of_snapshots(spark):
+    path = tempfile.mkdtemp(prefix="versions-test-") + "/t"
+    for version in range(1, 8):
+        sinks.write_version(spark.range(version).withColumnRenamed("id", "n"), path, version)
+    slots = [d for d in os.listdir(path) if d.startswith("slot=")]
+    assert len(slots) == sinks.KEEP_VERSIONS
+    latest, version = sinks.read_versioned(spark, path)
+    assert version == 7 and latest.count() == 7 and latest.columns == ["n"]

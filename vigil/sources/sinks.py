@@ -18,6 +18,9 @@ from vigil.functions.time import utc_date
 from vigil.schemas import ALERT, ALERT_COLUMNS, TOPIC_RECORD
 
 VERSION = "version"
+SLOT = "slot"
+# Snapshots kept by a versioned table: the newest and the ones a slow reader may still read.
+KEEP_VERSIONS = 3
 
 
 def with_event_date(alerts: DataFrame, time_col: str = "alert_time") -> DataFrame:
@@ -122,12 +125,18 @@ def read_versioned(spark: SparkSession, path: str) -> tuple[DataFrame | None, in
     latest = table.agg(F.max(VERSION)).first()[0]
     if latest is None:
         return None, None
-    return table.filter(F.col(VERSION) == latest).drop(VERSION), int(latest)
+    return table.filter(F.col(VERSION) == latest).drop(VERSION, SLOT), int(latest)
 
 
-def write_version(df: DataFrame, path: str, version: int) -> None:
-    """Write ``df`` as snapshot ``version`` of a versioned table (replacing a failed attempt)."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{VERSION}={version}")
+def write_version(df: DataFrame, path: str, version: int, keep: int = KEEP_VERSIONS) -> None:
+    """Write ``df`` as snapshot ``version`` of a versioned table.
+
+    Snapshots rotate through ``keep`` slots, so the table holds at most that
+    many; writing a version again (a replayed micro-batch) rewrites its slot
+    with the same rows. Readers take the highest version present.
+    """
+    (df.withColumn(VERSION, F.lit(version).cast("long"))
+     .write.mode("overwrite").parquet(f"{path.rstrip('/')}/{SLOT}={version % keep}"))
 
 
 def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], version: int,
@@ -144,7 +153,7 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[
         table = spark.read.parquet(path)
         base = table.filter(F.col(VERSION) < version)
         latest = base.agg(F.max(VERSION)).first()[0]
-        base = base.filter(F.col(VERSION) == latest).drop(VERSION) if latest is not None else None
+        base = base.filter(F.col(VERSION) == latest).drop(VERSION, SLOT) if latest is not None else None
     except AnalysisException:
         base = None
     flags = list((keep_from_existing or {}).values())
