@@ -1,4 +1,4 @@
-"""Row comparison between Spark results and DuckDB reference SQL."""
+"""Row comparison between Spark results and DuckDB queries stating the expected rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows DuckDB computes."""
+"""Every job with expected-result SQL returns exactly the rows DuckDB computes."""
 
 from __future__ import annotations
 
@@ -72,13 +72,13 @@ STREAMS = {name for name in CASES if name.endswith("_stream")}
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(set(CASES) - STREAMS))
 def test_batch_job_matches_sql(spark, data_root, name, scale):
-    job, reference = CASES[name]
+    job, expected_sql = CASES[name]
     tables_dir = f"{data_root}/{scale}"
-    assert_same_rows(job(spark, tables_dir), tables_dir, reference)
+    assert_same_rows(job(spark, tables_dir), tables_dir, expected_sql)
 
 
 @pytest.mark.parametrize("name", sorted(STREAMS))
 def test_stream_final_state_matches_sql(spark, data_root, name):
-    job, reference = CASES[name]
+    job, expected_sql = CASES[name]
     tables_dir = f"{data_root}/sf0.001"
-    assert_same_rows(job(spark, tables_dir), tables_dir, reference)
+    assert_same_rows(job(spark, tables_dir), tables_dir, expected_sql)

@@ -1,4 +1,4 @@
-"""Reference SQL, in DuckDB's dialect, for the jobs whose results SQL can state.
+"""SQL, in DuckDB's dialect, stating the expected result of the jobs whose results SQL can state.
 
 The test suite runs each statement over the same Parquet tables (registered
 as views under their table names) and compares the rows with the Spark job.
