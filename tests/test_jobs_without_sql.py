@@ -81,9 +81,11 @@ def test_session_stream_rows_are_batch_sessions(spark, tables_dir):
 
 
 def test_correlation_stream_pairs_are_batch_pairs(spark, tables_dir):
-    got = {(r.log_doc_id, r.fraud_doc_id) for r in streams.correlate_feeds_stream(spark, tables_dir).collect()}
+    got = [(r.log_doc_id, r.fraud_doc_id) for r in streams.correlate_feeds_stream(spark, tables_dir).collect()]
     want = {(r.log_doc_id, r.fraud_doc_id) for r in alerts.correlate_feeds(spark, tables_dir).collect()}
-    assert got <= want and len(got) >= 0.9 * len(want)
+    assert len(got) == len(set(got))          # each pair at most once
+    # The table arrives as one micro-batch, so nothing is behind the watermark.
+    assert set(got) == want
 
 
 def test_coverage_stream_within_sketch_bounds(spark, tables_dir):
