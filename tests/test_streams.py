@@ -144,3 +144,26 @@ def test_continuous_detection_stops_cleanly_and_resumes(spark):
     spark.createDataFrame(_records(10, 5), TOPIC_RECORD).write.parquet(f"{landing}/batch=2")
     run_detection(spark, landing, sink, ckpt).awaitTermination()
     assert spark.read.parquet(sink).count() == 15
+
+
+def test_stream_pairs_with_late_rows_stay_a_subset(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    src = f"{work}/src"
+    first = [_stored(1, T0, "8.8.8.8"), _stored(2, T0 + dt.timedelta(minutes=30), "8.8.8.8", "CARDING_FRAUD")]
+    ahead = [_stored(3, T0 + dt.timedelta(hours=5), "4.4.4.4")]
+    late = [_stored(4, T0 + dt.timedelta(minutes=40), "8.8.8.8", "CARDING_FRAUD")]
+    batches = [first, ahead, late]
+
+    def run():
+        left = tables.stream_table(spark, src, "alert_store")
+        right = tables.stream_table(spark, src, "alert_store")
+        pairs = correlate.correlate_feed_streams(left, right, "1 hour", "10 minutes")
+        live.start_append_query(pairs, f"{work}/out", f"{work}/ckpt").awaitTermination()
+
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, STORED_ALERT).write.parquet(f"{src}/b={i}")
+        run()
+    got = {(r.log_doc_id, r.fraud_doc_id) for r in spark.read.parquet(f"{work}/out").collect()}
+    everything = spark.createDataFrame([r for b in batches for r in b], STORED_ALERT)
+    batch = {(r.log_doc_id, r.fraud_doc_id) for r in correlate.correlate_feeds(everything).collect()}
+    assert ("d0001", "d0002") in got and got <= batch
