@@ -167,3 +167,15 @@ def test_stream_pairs_with_late_rows_stay_a_subset(spark):
     everything = spark.createDataFrame([r for b in batches for r in b], STORED_ALERT)
     batch = {(r.log_doc_id, r.fraud_doc_id) for r in correlate.correlate_feeds(everything).collect()}
     assert ("d0001", "d0002") in got and got <= batch
+
+
+def test_detection_stream_can_locate_alerts(spark, data_root):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    records = tables.table_path(f"{data_root}/sf0.001", "topic_records")
+    ranges = tables.ip_ranges(spark, f"{data_root}/sf0.001")
+    run_detection(spark, records, f"{work}/alerts", f"{work}/ckpt", ranges=ranges).awaitTermination()
+    from vigil.operators import geo
+    from vigil.sources import sinks
+    got = sinks.read_alerts(spark, f"{work}/alerts")
+    want = geo.enrich_geoip(detect.detect_alerts(tables.topic_records(spark, f"{data_root}/sf0.001")), ranges)
+    assert normalize(got.collect()) == normalize(want.collect())

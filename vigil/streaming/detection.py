@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from vigil.operators.detect import detect_alerts
+from vigil.operators.geo import enrich_geoip
 from vigil.signatures import CARD_TOPIC, DEFAULT_SIGNATURES, LOG_TOPIC
 from vigil.sources import sinks, tables
 
@@ -21,6 +22,7 @@ def run_detection(
     source_format: str = "parquet",
     source_options: dict | None = None,
     signatures=DEFAULT_SIGNATURES,
+    ranges: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start detection over the records at ``source`` and append alerts to ``sink``.
 
@@ -30,7 +32,9 @@ def run_detection(
     partitioned by alert date. ``checkpoint`` is required: a restart with the
     same checkpoint processes only records not yet committed, and a rerun after
     completion adds nothing. ``trigger`` is passed to ``DataStreamWriter.trigger``
-    (default ``{"availableNow": True}``); stop the query with ``query.stop()``.
+    (default ``{"availableNow": True}``); stop the query with :func:`stop_detection`.
+    With ``ranges`` (the IP-range table), alerts without a location are located
+    by a stream-static join before they are written.
     """
     if not checkpoint:
         raise ValueError("run_detection needs a checkpoint path")
@@ -41,6 +45,8 @@ def run_detection(
         records = tables.read_topics(spark, [LOG_TOPIC, CARD_TOPIC], source_format, source_options,
                                      streaming=True)
     alerts = detect_alerts(records, signatures)
+    if ranges is not None:
+        alerts = enrich_geoip(alerts, ranges)
     return sinks.write_alerts(alerts, sink, checkpoint=checkpoint, trigger=trigger)
 
 
