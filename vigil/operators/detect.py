@@ -203,7 +203,9 @@ def detect_alerts(
     Works on a table and on a stream alike; one output row per alerting input
     row, so identical payloads at different offsets stay separate alerts.
     """
-    decoded = decode_envelope(envelope)
+    # Only the two feeds can alert; this filter reaches the Parquet scan.
+    feeds = envelope.filter(F.col("topic").isin(LOG_TOPIC, CARD_TOPIC))
+    decoded = decode_envelope(feeds)
     return filter_alerts(unify_events(decoded, signatures, now, keep)).select(*keep, *ALERT_COLUMNS)
 
 
