@@ -132,6 +132,11 @@ def label_expr(topic: Column, payload: Column, signatures=DEFAULT_SIGNATURES,
                       F.when(topic == CARD_TOPIC, F.lit(CARDING_FRAUD)))
 
 
+def feed_records(envelope: DataFrame) -> DataFrame:
+    """Records of the two feeds only: the filter reaches the scan, other topics never get a label."""
+    return envelope.filter(F.col("topic").isin(LOG_TOPIC, CARD_TOPIC))
+
+
 def label_by_topic(decoded: DataFrame, signatures=DEFAULT_SIGNATURES) -> DataFrame:
     """Add ``attack_type`` routed by topic (see :func:`label_expr`)."""
     return decoded.withColumn("attack_type", label_expr(F.col("topic"), F.col("payload"), signatures))
@@ -203,9 +208,7 @@ def detect_alerts(
     Works on a table and on a stream alike; one output row per alerting input
     row, so identical payloads at different offsets stay separate alerts.
     """
-    # Only the two feeds can alert; this filter reaches the Parquet scan.
-    feeds = envelope.filter(F.col("topic").isin(LOG_TOPIC, CARD_TOPIC))
-    decoded = decode_envelope(feeds)
+    decoded = decode_envelope(feed_records(envelope))
     return filter_alerts(unify_events(decoded, signatures, now, keep)).select(*keep, *ALERT_COLUMNS)
 
 

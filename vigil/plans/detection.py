@@ -77,7 +77,8 @@ def attacks_by_type_detected(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detection_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly share of labelled records that become alerts."""
-    labelled = detect.label_by_topic(_decoded(spark, tables_dir))
+    records = detect.feed_records(tables.topic_records(spark, tables_dir))
+    labelled = detect.label_by_topic(detect.decode_envelope(records))
     return reports.detection_rate(labelled, time_column="kafka_ts")
 
 

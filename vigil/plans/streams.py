@@ -99,7 +99,8 @@ def enrich_geoip_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detection_rate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live hourly detection rate; changed hours are merged after each micro-batch."""
-    labelled = detect.label_by_topic(detect.decode_envelope(_stream(spark, tables_dir, "topic_records")))
+    records = detect.feed_records(_stream(spark, tables_dir, "topic_records"))
+    labelled = detect.label_by_topic(detect.decode_envelope(records))
     rates = reports.detection_rate(labelled, time_column="kafka_ts")
     return _snapshot(spark, rates, "detection-rate", "update", keys=["window_start"])
 
