@@ -209,3 +209,12 @@ def test_versioned_table_keeps_a_bounded_number_of_snapshots(spark):
     assert len(slots) == sinks.KEEP_VERSIONS
     latest, version = sinks.read_versioned(spark, path)
     assert version == 7 and latest.count() == 7 and latest.columns == ["n"]
+
+
+def test_other_sink_formats_receive_the_records(spark):
+    # The no-op format stands in for a broker or search-index connector.
+    env = _detected(spark, [1, 2])
+    assert sinks.publish_topics(env, sink_format="noop") is None
+    assert sinks.write_alerts(detect.detect_alerts(env), sink_format="noop") is None
+    with pytest.raises(ValueError):
+        sinks.write_alerts(spark.readStream.format("rate").load(), sink_format="noop")
