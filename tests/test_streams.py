@@ -179,3 +179,28 @@ def test_detection_stream_can_locate_alerts(spark, data_root):
     got = sinks.read_alerts(spark, f"{work}/alerts")
     want = geo.enrich_geoip(detect.detect_alerts(tables.topic_records(spark, f"{data_root}/sf0.001")), ranges)
     assert normalize(got.collect()) == normalize(want.collect())
+
+
+def test_incremental_top_k_is_exact(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    src = f"{work}/src"
+    # Address 9.0.0.9 starts last, then overtakes everyone in the final batch.
+    batches = [[("1.0.0.1", 5), ("2.0.0.2", 4), ("3.0.0.3", 3)], [("4.0.0.4", 6), ("1.0.0.1", 2)],
+               [("9.0.0.9", 20), ("3.0.0.3", 1)]]
+    n = 0
+    for i, batch in enumerate(batches):
+        rows = []
+        for ip, count in batch:
+            for _ in range(count):
+                n += 1
+                rows.append(_stored(n, T0 + dt.timedelta(seconds=n), ip))
+        spark.createDataFrame(rows, STORED_ALERT).write.parquet(f"{src}/b={i}")
+        counts = reports.with_address(tables.stream_table(spark, src, "alert_store")).groupBy("source_ip").agg(
+            F.count(F.lit(1)).alias("alert_count"))
+        def top2(df):
+            return df.orderBy(F.col("alert_count").desc(), F.col("source_ip")).limit(2)
+        live.start_snapshot_query(counts, f"{work}/table", f"{work}/ckpt", "update", ["source_ip"],
+                                  top2).awaitTermination()
+    got = [(r.source_ip, r.alert_count) for r in live.latest_snapshot(spark, f"{work}/table")
+           .orderBy(F.col("alert_count").desc()).collect()]
+    assert got == [("9.0.0.9", 20), ("1.0.0.1", 7)]

@@ -70,10 +70,14 @@ def alert_timeline_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_source_ips_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Live top ten addresses over running per-address counts."""
+    """Live top ten addresses over running per-address counts.
+
+    Each micro-batch emits only the addresses whose count changed; they are
+    merged with the previous top ten, which is exact because counts only grow.
+    """
     alerts = reports.with_address(_stream(spark, tables_dir, "alert_store"))
     counts = alerts.groupBy("source_ip").agg(F.count(F.lit(1)).alias("alert_count"))
-    return _snapshot(spark, counts, "top-source-ips", "complete", finish=_top_addresses)
+    return _snapshot(spark, counts, "top-source-ips", "update", keys=["source_ip"], finish=_top_addresses)
 
 
 def burst_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -140,7 +140,7 @@ def write_version(df: DataFrame, path: str, version: int, keep: int = KEEP_VERSI
 
 
 def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], version: int,
-                 keep_from_existing: dict | None = None) -> None:
+                 keep_from_existing: dict | None = None, finish=None) -> None:
     """Upsert ``updates`` into the versioned table at ``path`` as snapshot ``version``.
 
     Rows whose key is in ``updates`` are replaced, others are carried over from
@@ -148,6 +148,7 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[
     gives the same snapshot, so a replayed micro-batch changes nothing.
     ``keep_from_existing`` maps a column to a boolean column of ``updates``;
     where it is true and the key already exists, the existing value is kept.
+    ``finish`` (for example a top-k) is applied to the merged rows before writing.
     """
     try:
         table = spark.read.parquet(path)
@@ -171,7 +172,7 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[
                     col_name, F.when(F.col(flag) & F.col(f"_old_{col_name}").isNotNull(), F.col(f"_old_{col_name}"))
                     .otherwise(F.col(col_name)))
         merged = carried.unionByName(replaced.select(*columns))
-    write_version(merged, path, version)
+    write_version(finish(merged) if finish else merged, path, version)
 
 
 def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],

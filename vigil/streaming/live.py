@@ -29,18 +29,20 @@ def start_snapshot_query(
 
     ``complete`` mode writes the whole result each micro-batch (after
     ``finish``, e.g. a top-k); ``update`` mode merges the changed groups into
-    the previous snapshot by ``keys``.
+    the previous snapshot by ``keys`` and then applies ``finish``. For a top-k
+    over counts that only grow, update mode is exact and touches only the
+    changed groups plus the previous top-k: a group that did not change and
+    was not in the top-k cannot enter it.
     """
     if mode == "update" and not keys:
         raise ValueError("update mode needs the group keys")
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        result = finish(batch) if finish else batch
         if mode == "complete":
-            sinks.write_version(result, path, epoch)
+            sinks.write_version(finish(batch) if finish else batch, path, epoch)
         else:
-            sinks.merge_by_key(spark, result, path, keys, epoch)
+            sinks.merge_by_key(spark, batch, path, keys, epoch, finish=finish)
 
     return (aggregated.writeStream.outputMode(mode).foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
