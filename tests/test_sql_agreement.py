@@ -59,6 +59,7 @@ CASES = {
     "attacks_by_type_stream": (streams.attacks_by_type_stream, sql.ATTACKS_BY_TYPE),
     "alert_timeline_stream": (streams.alert_timeline_stream, sql.ALERT_TIMELINE),
     "top_source_ips_stream": (streams.top_source_ips_stream, sql.TOP_SOURCE_IPS),
+    "correlate_feeds_stream": (streams.correlate_feeds_stream, sql.CORRELATE_FEEDS),
     "enrich_geoip_stream": (streams.enrich_geoip_stream, sql.ENRICH_GEOIP),
     "detection_rate_stream": (streams.detection_rate_stream, sql.DETECTION_RATE),
     "topic_throughput_stream": (streams.topic_throughput_stream, sql.TOPIC_THROUGHPUT),
@@ -77,8 +78,9 @@ def test_batch_job_matches_sql(spark, data_root, name, scale):
     assert_same_rows(job(spark, tables_dir), tables_dir, expected_sql)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(STREAMS))
-def test_stream_final_state_matches_sql(spark, data_root, name):
+def test_stream_final_state_matches_sql(spark, data_root, name, scale):
     job, expected_sql = CASES[name]
-    tables_dir = f"{data_root}/sf0.001"
+    tables_dir = f"{data_root}/{scale}"
     assert_same_rows(job(spark, tables_dir), tables_dir, expected_sql)
