@@ -92,35 +92,35 @@ def campaign_edges(alerts: DataFrame) -> DataFrame:
     ).select(F.col("source_ip").alias("ip"), "user", "alert_time", F.col("transaction.amount").alias("amount"))
 
 
-def connected_users(edges: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+def connected_users(edges: DataFrame) -> DataFrame:
     """Component label of every user of a bipartite address-user graph: ``user, campaign_id``.
 
     The label is the smallest user name in the component. Labels propagate by
-    alternating min-aggregations (users -> addresses -> users) until no label
-    changes, however many rounds that takes; each round is checkpointed to the
-    shared folder so lineage stays short and a lost executor costs one round.
+    alternating min-aggregations (users -> addresses -> users) plus a jump to
+    the label's own label, until no label changes, however many rounds that
+    takes. Each round's labels, with a changed flag, are checkpointed to the
+    shared folder: lineage stays short, a lost executor costs one round, and
+    the convergence test is a scan of the checkpoint.
     """
     spark = edges.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/vigil-checkpoints")
     pairs = edges.select("ip", "user").distinct().checkpoint(eager=True)
     labels = pairs.select("user", F.col("user").alias("label")).distinct()
-    rounds = 0
     while True:
-        rounds += 1
-        ip_labels = (pairs.join(labels, "user").groupBy("ip").agg(F.min("label").alias("label")))
+        ip_labels = pairs.join(labels, "user").groupBy("ip").agg(F.min("label").alias("label"))
         hop = pairs.join(ip_labels, "ip").groupBy("user").agg(F.min("label").alias("label"))
         # Jump: a user also takes the label of the user its label names, which
         # roughly doubles the distance a label travels per round on long chains.
         parent = hop.select(F.col("user").alias("label"), F.col("label").alias("parent_label"))
         new_labels = (hop.join(parent, "label", "left")
                       .select("user", F.least("label", F.coalesce("parent_label", "label")).alias("label")))
-        if rounds % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint(eager=True)
-        changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "user")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
+        flagged = (new_labels.join(labels.withColumnRenamed("label", "_old"), "user", "left")
+                   .withColumn("_changed", ~F.col("label").eqNullSafe(F.col("_old")))
+                   .drop("_old")
+                   .checkpoint(eager=True))
+        labels = flagged.drop("_changed")
+        if flagged.filter(F.col("_changed")).limit(1).count() == 0:
             return labels.withColumnRenamed("label", "campaign_id")
 
 
