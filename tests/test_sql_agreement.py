@@ -84,3 +84,15 @@ def test_stream_final_state_matches_sql(spark, data_root, name, scale):
     job, expected_sql = CASES[name]
     tables_dir = f"{data_root}/{scale}"
     assert_same_rows(job(spark, tables_dir), tables_dir, expected_sql)
+
+
+@pytest.mark.parametrize("name", ["alert_timeline", "burst_alerts", "attack_sessions", "processing_latency",
+                                  "backfill_alert_days", "new_source_ips", "late_records", "detection_rate"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, name):
+    job, expected_sql = CASES[name]
+    tables_dir = f"{data_root}/sf0.01"
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same_rows(job(spark, tables_dir), tables_dir, expected_sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
