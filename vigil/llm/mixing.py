@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.llm.storage import stored
+
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MAX_COPIES = 2
 BUCKETS = 4096
 SEED = 20_240_301
+#: Up to this many sources (about 50 MB) their table is sent to every executor; beyond it, it is shuffled.
+BROADCAST_SOURCES = 1_000_000
 
 
 def word_count(text: Column) -> Column:
@@ -92,6 +96,16 @@ def cuts(docs: DataFrame, plan: DataFrame, key: str) -> DataFrame:
     return joined.withColumn("cut", F.coalesce("cut", F.when(whole, F.lit(1.0)).otherwise(-1.0)))
 
 
+def per_source(table: DataFrame) -> DataFrame:
+    """Store a table of one row per source, marked for broadcast if its row count allows.
+
+    A join then leaves the documents where they are, so that a source with a
+    third of them does not end up in one task.
+    """
+    table = stored(table, "sources")
+    return F.broadcast(table) if table.count() <= BROADCAST_SOURCES else table
+
+
 def plan(docs: DataFrame, key: str = "doc_id", **settings) -> DataFrame:
     """Targets and cuts of all sources, from a table of ``key``, ``source`` and ``size``.
 
@@ -99,7 +113,7 @@ def plan(docs: DataFrame, key: str = "doc_id", **settings) -> DataFrame:
     still has to count words. ``settings`` go to :func:`targets`.
     """
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
-    return cuts(docs, targets(sizes, **settings), key)
+    return per_source(cuts(docs, per_source(targets(sizes, **settings)), key))
 
 
 def apply_plan(docs: DataFrame, made: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -15,7 +15,7 @@ from vigil.llm.labels import training_rows
 from vigil.llm.text import map_texts, plain_words
 
 HASH_BITS = 20
-MAX_TRAINING_ROWS = 12_000
+MAX_TRAINING_ROWS = 8_000
 #: Word pairs at these distances are features beside the words themselves: 1 is a bigram, more a skip-gram.
 PAIR_DISTANCES = (1, 2)
 
