@@ -26,6 +26,7 @@ UNWANTED = frozenset(
 DICTIONARY_WORDS = 50_000
 TOKENS = 50_000
 LONGEST_WORD = 24
+SMOOTHING = 0.05   # URLs of each kind that every word is taken to have occurred in, beside those seen
 MARKUP = re.compile(rb"<[^>]*>")
 LETTERS = re.compile("[a-z]+")
 ASCII_WORD = re.compile(rb"[a-z]{1,24}")
@@ -167,8 +168,9 @@ def fit_bayes(pages: DataFrame, segmenter: Segmenter, tokens: int = TOKENS) -> N
     for word in UNWANTED:
         counts[word, 1] += 1
     vocabulary = {word for word, _ in counts}
-    totals = [sum(n for (_, label), n in counts.items() if label == k) + len(vocabulary) for k in (0, 1)]
-    odds = {w: log((counts[w, 1] + 1) / totals[1]) - log((counts[w, 0] + 1) / totals[0]) for w in vocabulary}
+    totals = [sum(n for (_, label), n in counts.items() if label == k) + SMOOTHING * len(vocabulary) for k in (0, 1)]
+    shares = [{w: (counts[w, k] + SMOOTHING) / totals[k] for w in vocabulary} for k in (0, 1)]
+    odds = {w: log(shares[1][w] / shares[0][w]) for w in vocabulary}
     return NaiveBayes(log((urls[1] + 1) / (urls[0] + 1)), odds, 0.0)
 
 
