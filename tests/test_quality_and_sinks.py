@@ -110,11 +110,12 @@ def test_merge_by_position_is_idempotent(spark):
 
     first = batch([1, 2, 2, 3])
     sinks.merge_by_key(spark, first, work, keys, 1, {"alert_time": "_late"})
-    state1, _ = sinks.read_versioned(spark, work)
+    schema = first.drop("_late").schema
+    state1, _ = sinks.read_versioned(spark, work, schema)
     kept_time = state1.filter(F.col("partition") == 1).first().alert_time
     sinks.merge_by_key(spark, batch([3, 4]), work, keys, 2, {"alert_time": "_late"})
     sinks.merge_by_key(spark, batch([1, 2]), work, keys, 3, {"alert_time": "_late"})
-    state, version = sinks.read_versioned(spark, work)
+    state, version = sinks.read_versioned(spark, work, schema)
     assert version == 3
     assert sorted((r.partition, r.offset) for r in state.collect()) == [(0, 1), (0, 2), (0, 3), (0, 4), (1, 0)]
     assert state.filter(F.col("partition") == 1).first().alert_time == kept_time
@@ -150,10 +151,9 @@ def test_approximate_reports_stay_within_bounds(spark, data_root):
         n = len(values)
         ranks = [i for i, v in enumerate(values) if v == approx[w]]
         target = 0.95 * (n - 1)
-        # Below 50 values no rank lies within 0.01 n of the target; the sketch must then
-        # return one of the two values around it.
-        allowed = 0.01 * n if n >= 50 else 1.0
-        assert ranks and min(abs(i - target) for i in ranks) <= allowed + 1e-9
+        # Where no rank lies within 0.01 n of the target, one of the two around it will do.
+        reachable = min(abs(round(target) - target), 1.0) <= 0.01 * n
+        assert ranks and min(abs(i - target) for i in ranks) <= (0.01 * n if reachable else 1.0) + 1e-9
     exact = {(r.day, r.attack_type): r.n for r in tables.alert_store(spark, tables_dir)
              .filter(has_address(F.col("source_ip")))
              .groupBy(F.to_date("alert_time").alias("day"), "attack_type")
@@ -186,8 +186,7 @@ def test_position_table_rewrites_only_touched_blocks(spark):
     assert state.filter(F.col("partition") == 1).first().alert_time == kept_time
 
 
-@pytest.mark.parametrize("accuracy", [100, 10000])
-def test_exact_quantile_matches_numpy(spark, accuracy):
+def test_exact_quantile_matches_numpy(spark):
     import numpy as np
 
     rng = np.random.default_rng(5)
@@ -195,20 +194,103 @@ def test_exact_quantile_matches_numpy(spark, accuracy):
               "c": np.array([7.0]), "d": rng.normal(0, 1, 3)}
     rows = [(k, float(v)) for k, vs in groups.items() for v in vs] + [("a", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: (r._n, r._q) for r in reports.exact_quantile_by_group(df, ["g"], "v", 0.95, accuracy).collect()}
+    got = {r.g: (r._n, r._q) for r in reports.exact_quantile_by_group(df, ["g"], "v", 0.95).collect()}
     for k, vs in groups.items():
         assert got[k][0] == len(vs)
         assert got[k][1] == pytest.approx(float(np.percentile(vs, 95)), rel=1e-12, abs=1e-12)
 
 
-def test_versioned_table_keeps_a_bounded_number_of_snapshots(spark):
+def test_newest_run_is_read_and_old_snapshots_stay_readable(spark):
     path = tempfile.mkdtemp(prefix="versions-test-") + "/t"
-    for version in range(1, 8):
-        sinks.write_version(spark.range(version).withColumnRenamed("id", "n"), path, version)
-    slots = [d for d in os.listdir(path) if d.startswith("slot=")]
-    assert len(slots) == sinks.KEEP_VERSIONS
-    latest, version = sinks.read_versioned(spark, path)
-    assert version == 7 and latest.count() == 7 and latest.columns == ["n"]
+    rows = {version: spark.range(version + 1).withColumnRenamed("id", "n") for version in range(6)}
+    sinks.write_version(rows[0], path, 0, run=10)
+    early, _ = sinks.read_versioned(spark, path, rows[0].schema)
+    for version in range(1, 6):
+        sinks.write_version(rows[version], path, version, run=10)
+    sinks.write_version(rows[5], path, 5, run=10)
+    latest, version = sinks.read_versioned(spark, path, rows[0].schema)
+    assert version == 5 and latest.count() == 6 and latest.columns == ["n"]
+    assert early.count() == 1  # opened five snapshots ago
+    sinks.write_version(rows[1], path, 0, run=20)
+    latest, version = sinks.read_versioned(spark, path, rows[0].schema)
+    assert version == 0 and latest.count() == 2
+
+
+def test_backfill_empties_a_day_without_alerts(spark):
+    table = tempfile.mkdtemp(prefix="backfill-test-") + "/alerts"
+    alerts = detect.detect_alerts(_detected(spark, range(9)), keep=["kafka_ts"]) \
+        .filter(F.col("kafka_ts").isNotNull()).drop("kafka_ts")
+    sinks.write_alerts(alerts, table)
+
+    def days():
+        rows = sinks.read_alerts(spark, table, with_date=True).groupBy("event_date").count().collect()
+        return {r.event_date: r["count"] for r in rows}
+
+    before = days()
+    first, gone, last = sorted(before)
+    for _ in range(2):
+        sinks.overwrite_alert_days(alerts.filter(F.to_date("alert_time") != gone), table, gone, last)
+        assert days() == {first: before[first], last: before[last]}
+
+
+def test_backfill_reads_only_its_days(spark, data_root):
+    """Both time bounds reach the scan."""
+    from vigil.sources import tables
+    records = tables.topic_records(spark, f"{data_root}/sf0.001")
+    first, last = [F.lit(dt.datetime(2024, 3, day, tzinfo=dt.timezone.utc)) for day in (10, 13)]
+    alerts = detect.detect_alerts(records.filter((F.col("timestamp") >= first) & (F.col("timestamp") < last)))
+    plan = alerts._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(timestamp" in plan and "LessThan(timestamp" in plan
+
+
+def test_approximate_percentile_takes_a_valid_rank(spark):
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    for hour, n in enumerate((18, 35, 77, 399)):
+        rows = [(start + dt.timedelta(hours=hour), start + dt.timedelta(hours=hour, seconds=k)) for k in range(n)]
+        got = reports.processing_latency(spark.createDataFrame(rows, "alert_time timestamp, ingested_at timestamp"),
+                                         exact=False).first()
+        assert abs(got.p95_ms / 1000 - 0.95 * (n - 1)) <= 0.01 * n
+
+
+#: Made-up card payloads: (payload, ip, city, amount, reason for quarantine).
+PAYLOADS = [
+    ('{"ip":"1.1.1.1","amount":1,"geoip":{"location":"1,2"}}', "1.1.1.1", None, 1.0, None),
+    (' {"ip":"1.1.1.1",\n"amount":1} ', "1.1.1.1", None, 1.0, "bad_location"),
+    ('{"ip":"1.1.1.1","amount":1} x}', None, None, None, "not_json"),
+    ('{"ip":"1.1.1.1","amount":1} }', None, None, None, "not_json"),
+    ('{"ip":"1.1.1.1"},{"ip":"2.2.2.2"}', None, None, None, "not_json"),
+    ('{"ip":"1.1.1.1"', None, None, None, "not_json"),
+    ('{"ip":true,"city":[1],"amount":2.5}', None, None, 2.5, "missing_ip"),
+    ('{"ip":"a","city":{"x":1},"amount":"3"}', "a", None, None, "bad_amount"),
+    ('{"ip":"a","city":1.50,"amount":3,"ip":"b"}', "b", "1.5", 3.0, "bad_location"),
+    ('{"ip":7,"city":1e5,"amount":3}', "7", "100000.0", 3.0, "missing_ip"),
+    ("[1]", None, None, None, "not_json"), ("", None, None, None, "not_json"),
+]
+
+
+def test_only_one_complete_object_is_a_card(spark):
+    rows = [(None, payload.encode(), "fraud_alerts", 0, k, T0, 0) for k, (payload, *_) in enumerate(PAYLOADS)]
+    records = spark.createDataFrame(rows, TOPIC_RECORD)
+    from vigil.functions.cards import parse_card
+    cards = records.select("offset", parse_card(F.col("value").cast("string")).alias("card")).collect()
+    got = {r.offset: (r.card.ip, r.card.city, r.card.amount) if r.card else (None,) * 3 for r in cards}
+    assert got == {k: card[1:4] for k, card in enumerate(PAYLOADS)}
+    reasons = {r.offset: r.reason for r in quality.quarantine_card_records(records).collect()}
+    assert reasons == {k: card[4] for k, card in enumerate(PAYLOADS) if card[4]}
+
+
+def test_position_table_has_few_files(spark):
+    from vigil.plans.pipelines import merge_alerts_by_position
+    table = tempfile.mkdtemp(prefix="position-test-") + "/alerts"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        merge_alerts_by_position(spark, detect.detect_alerts(
+            _detected(spark, range(0, 60_000_000, 500_000)), keep=["topic", "partition", "offset", "kafka_ts"]), table)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    folders = [names for _, _, names in os.walk(table) if any(n.endswith(".parquet") for n in names)]
+    assert len(folders) == 7
+    assert all(sum(n.endswith(".parquet") for n in names) == 1 for names in folders)
 
 
 def test_other_sink_formats_receive_the_records(spark):

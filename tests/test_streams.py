@@ -78,7 +78,7 @@ def test_stream_pairs_are_a_subset_of_batch_pairs(spark):
     spark.createDataFrame(rows, STORED_ALERT).write.parquet(f"{src}/b=1")
     left = tables.stream_table(spark, src, "alert_store")
     right = tables.stream_table(spark, src, "alert_store")
-    pairs = correlate.correlate_feed_streams(left, right, "1 hour", "10 minutes")
+    pairs = correlate.correlate_feed_streams(left, right, "1 hour", "10 minutes", bucket="10 minutes")
     live.start_append_query(pairs, f"{work}/out", f"{work}/ckpt").awaitTermination()
     got = {(r.log_doc_id, r.fraud_doc_id) for r in spark.read.parquet(f"{work}/out").collect()}
     batch = {(r.log_doc_id, r.fraud_doc_id)
@@ -92,6 +92,8 @@ def test_stream_sessions_equal_batch_after_closing_row(spark):
     rows = [_stored(i, T0 + dt.timedelta(minutes=m), ip)
             for i, (m, ip) in enumerate([(0, "1.1.1.1"), (5, "1.1.1.1"), (11, "1.1.1.1"), (11, "2.2.2.2"),
                                          (12, "2.2.2.2"), (40, "1.1.1.1")])]
+    split = T0 + dt.timedelta(minutes=45, microseconds=1)
+    rows.append(_stored(50, split, "1.1.1.1"))
     spark.createDataFrame(rows, STORED_ALERT).write.parquet(f"{src}/b=1")
     closing = [_stored(99, T0 + dt.timedelta(days=1), "9.9.9.9")]
 
@@ -105,7 +107,8 @@ def test_stream_sessions_equal_batch_after_closing_row(spark):
     got = normalize(spark.read.parquet(f"{work}/out").collect())
     want = normalize(sessions.attack_sessions(spark.createDataFrame(rows, STORED_ALERT)).collect())
     assert got == want
-    assert len(want) == 4        # a gap of exactly five minutes stays in the session
+    # A gap of exactly five minutes stays in the session; one microsecond more splits it.
+    assert len(want) == 5
 
 
 def test_complete_snapshot_counts_every_row_once(spark):
@@ -118,7 +121,7 @@ def test_complete_snapshot_counts_every_row_once(spark):
         counts = tables.stream_table(spark, src, "alert_store").groupBy("attack_type").agg(
             F.count(F.lit(1)).alias("alert_count"))
         live.start_snapshot_query(counts, f"{work}/table", f"{work}/ckpt").awaitTermination()
-    got = {r.attack_type: r.alert_count for r in live.latest_snapshot(spark, f"{work}/table").collect()}
+    got = {r.attack_type: r.alert_count for r in live.latest_snapshot(spark, f"{work}/table", counts.schema).collect()}
     assert got == {"XSS_ATTACK": 10, "SQL_INJECTION": 10}
 
 
@@ -157,7 +160,7 @@ def test_stream_pairs_with_late_rows_stay_a_subset(spark):
     def run():
         left = tables.stream_table(spark, src, "alert_store")
         right = tables.stream_table(spark, src, "alert_store")
-        pairs = correlate.correlate_feed_streams(left, right, "1 hour", "10 minutes")
+        pairs = correlate.correlate_feed_streams(left, right, "1 hour", "10 minutes", bucket="10 minutes")
         live.start_append_query(pairs, f"{work}/out", f"{work}/ckpt").awaitTermination()
 
     for i, rows in enumerate(batches):
@@ -201,6 +204,6 @@ def test_incremental_top_k_is_exact(spark):
             return df.orderBy(F.col("alert_count").desc(), F.col("source_ip")).limit(2)
         live.start_snapshot_query(counts, f"{work}/table", f"{work}/ckpt", "update", ["source_ip"],
                                   top2).awaitTermination()
-    got = [(r.source_ip, r.alert_count) for r in live.latest_snapshot(spark, f"{work}/table")
+    got = [(r.source_ip, r.alert_count) for r in live.latest_snapshot(spark, f"{work}/table", counts.schema)
            .orderBy(F.col("alert_count").desc()).collect()]
     assert got == [("9.0.0.9", 20), ("1.0.0.1", 7)]

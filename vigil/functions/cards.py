@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vigil.schemas import CARD_RECORD
+from vigil.functions.binding import let
+from vigil.schemas import CARD_DOCUMENT
 
-# Strict JSON: no single quotes, no bare NaN/Infinity, no quoted numbers as doubles.
+# Strict JSON: no single quotes, no bare NaN/Infinity, no comments.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
@@ -17,23 +18,52 @@ JSON_OPTIONS = {
     "allowComments": "false",
 }
 
-# One JSON object and nothing else around it but JSON white space.
+# '{' first and '}' last, with nothing around them but JSON white space.
 _OBJECT_SHAPE = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*\z"
+_INTEGERS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def looks_like_object(payload: Column) -> Column:
-    """Cheap shape test: the text starts with '{' and ends with '}'.
+def card_document(payload: Column) -> Column:
+    """The card's members as untyped JSON values when the payload is one complete object, else null.
 
-    ``from_json`` rejects truncated or invalid objects by itself but would accept
-    text trailing a complete object; this guard rejects that.
+    The payload is read as the inside of an array: text after the object makes
+    the array invalid, a second object makes it longer than one. Members keep
+    their JSON type, so a wrong one can be told from a missing one.
     """
-    return payload.rlike(_OBJECT_SHAPE)
+    as_array = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), CARD_DOCUMENT, JSON_OPTIONS)
+    return F.when(payload.rlike(_OBJECT_SHAPE), let(as_array, lambda a: F.when(F.size(a) == 1, a[0])))
+
+
+def json_type(member: Column) -> Column:
+    """``STRING``, ``BIGINT``, ``DECIMAL(p,s)``, ``DOUBLE``, ... of a JSON value; null for a missing one."""
+    return F.schema_of_variant(member)
+
+
+def is_number(member: Column) -> Column:
+    """True for a JSON number, never null."""
+    kind = json_type(member)
+    return F.coalesce(kind.isin(*_INTEGERS, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"), F.lit(False))
+
+
+def text_of(member: Column) -> Column:
+    """A text member: strings as they are, numbers in canonical form; anything else is null."""
+    kind = json_type(member)
+    return (F.when(kind.isin("STRING", *_INTEGERS), F.try_variant_get(member, "$", "string"))
+            .when(is_number(member), F.try_variant_get(member, "$", "double").cast("string")))
+
+
+def number_of(member: Column) -> Column:
+    """A numeric member as double; null for anything but a JSON number."""
+    return F.when(is_number(member), F.try_variant_get(member, "$", "double"))
 
 
 def parse_card(payload: Column) -> Column:
-    """Card struct parsed from a payload; all fields null unless it is one complete object.
+    """Card struct parsed from a payload; null unless it is one complete object.
 
-    Never fails: malformed JSON gives a null struct, and a wrongly typed member
-    nulls only itself.
+    Never fails: a wrongly typed member nulls only itself.
     """
-    return F.when(looks_like_object(payload), F.from_json(payload, CARD_RECORD, JSON_OPTIONS))
+    texts = ("currency", "country", "city", "ip", "user", "status")
+    return let(card_document(payload), lambda d: F.when(d.isNotNull(), F.struct(
+        text_of(d["transaction_id"]).alias("transaction_id"), number_of(d["amount"]).alias("amount"),
+        *[text_of(d[name]).alias(name) for name in texts],
+        F.struct(text_of(d["geoip"]["location"]).alias("location")).alias("geoip"))))

@@ -69,16 +69,18 @@ def correlate_feeds(alerts: DataFrame, within: str = "1 hour", bucket: str | Non
 
 
 def correlate_feed_streams(logs_alerts: DataFrame, card_alerts: DataFrame, within: str = "1 hour",
-                           watermark: str = "10 minutes") -> DataFrame:
+                           watermark: str = "10 minutes", bucket: str | None = None) -> DataFrame:
     """Stream-stream version of :func:`correlate_feeds` with watermarks on both sides.
 
     ``logs_alerts`` and ``card_alerts`` are two streaming reads of the alert
-    table. The same (address, bucket) key keeps each key's state small; the
+    table. The same (address, bucket) key keeps each key's state small, a finer
+    ``bucket`` smaller still, at the price of offering log alerts to more buckets; the
     time-range condition lets Spark drop each side's state once the watermark
     passes the interval.
     """
     span = duration_micros(within)
-    logs, cards, has_id = _bucketed_sides(logs_alerts, card_alerts, span, span)
+    logs, cards, has_id = _bucketed_sides(logs_alerts, card_alerts, span,
+                                          duration_micros(bucket) if bucket else span)
     logs = logs.withWatermark("log_ts", watermark)
     cards = cards.withWatermark("fraud_ts", watermark)
     return logs.join(cards, _pair_condition(logs, cards, span), "inner").select(*pair_columns(has_id))

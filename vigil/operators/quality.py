@@ -6,22 +6,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.binding import let
-from vigil.functions.cards import looks_like_object
+from vigil.functions.cards import card_document, is_number, json_type, text_of
 from vigil.functions.geo import is_valid_point
 from vigil.functions.time import duration_micros
 from vigil.signatures import CARD_TOPIC, LOG_TOPIC
 
 POSITION = ["topic", "partition", "offset"]
+# Repeated positions sent to every executor: about 50 MB.
+BROADCAST_POSITIONS = 1_000_000
 
 
 def dedupe_replayed_records(envelope: DataFrame) -> DataFrame:
     """One row per record position (topic, partition, offset).
 
     Replayed copies are byte-identical, so any copy is kept; identical payloads
-    at different positions all stay. Partial aggregation collapses copies
-    before the shuffle. Idempotent.
+    at different positions all stay. The repeated positions are found from the
+    key columns alone. While they are few enough to broadcast, only their
+    records are shuffled and all others stay where they are; a table with more
+    repeats is deduplicated as a whole. Idempotent.
     """
-    return envelope.dropDuplicates(POSITION)
+    repeated = envelope.groupBy(*POSITION).count().filter("count > 1").select(*POSITION)
+    if repeated.limit(BROADCAST_POSITIONS + 1).count() > BROADCAST_POSITIONS:
+        return envelope.dropDuplicates(POSITION)
+    repeated = F.broadcast(repeated)
+    copies = envelope.join(repeated, POSITION, "left_semi").dropDuplicates(POSITION)
+    return envelope.join(repeated, POSITION, "left_anti").unionByName(copies).select(*envelope.columns)
 
 
 def validate_topic_records(envelope: DataFrame, topics=(LOG_TOPIC, CARD_TOPIC)) -> DataFrame:
@@ -48,36 +57,19 @@ def validate_topic_records(envelope: DataFrame, topics=(LOG_TOPIC, CARD_TOPIC))
     return per_row.unionByName(replays)
 
 
-_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-
-
-def _json_type(doc: Column, path: str) -> Column:
-    """JSON type name of the member at ``path`` (STRING, BIGINT, DECIMAL(p,s), VOID...), null when absent."""
-    return F.schema_of_variant(F.variant_get(doc, path, "variant"))
-
-
-def parse_document(value: Column) -> Column:
-    """The payload as a JSON document (variant) when it is one complete object, else null."""
-    payload = value.cast("string")
-    return F.when(looks_like_object(payload), F.try_parse_json(payload))
-
-
 def card_problem(value: Column, doc: Column) -> Column:
     """Why a card payload is unusable, or null when it is a usable card.
 
-    ``doc`` is :func:`parse_document` of the payload, computed once beforehand.
+    ``doc`` is the payload's :func:`~vigil.functions.cards.card_document`, computed once beforehand.
     The first reason wins: null_payload, not_json (not one complete JSON
     object), missing_ip (no text ``ip`` member), bad_amount (absent or not a
     JSON number), bad_location (``geoip.location`` is not a valid point).
     """
-    amount_type = _json_type(doc, "$.amount")
-    amount_is_number = amount_type.isin(*_NUMBER_TYPES) | amount_type.startswith("DECIMAL")
-    location = F.try_variant_get(doc, "$.geoip.location", "string")
     return (F.when(value.isNull(), F.lit("null_payload"))
             .when(doc.isNull(), F.lit("not_json"))
-            .when(~F.coalesce(_json_type(doc, "$.ip") == "STRING", F.lit(False)), F.lit("missing_ip"))
-            .when(~F.coalesce(amount_is_number, F.lit(False)), F.lit("bad_amount"))
-            .when(~F.coalesce(is_valid_point(location), F.lit(False)), F.lit("bad_location")))
+            .when(~F.coalesce(json_type(doc["ip"]) == "STRING", F.lit(False)), F.lit("missing_ip"))
+            .when(~is_number(doc["amount"]), F.lit("bad_amount"))
+            .when(~F.coalesce(is_valid_point(text_of(doc["geoip"]["location"])), F.lit(False)), F.lit("bad_location")))
 
 
 def quarantine_card_records(envelope: DataFrame) -> DataFrame:
@@ -86,7 +78,7 @@ def quarantine_card_records(envelope: DataFrame) -> DataFrame:
     Quarantined records still alert: detection labels every card-topic record.
     """
     cards = envelope.filter(F.col("topic") == CARD_TOPIC)
-    reason = let(parse_document(F.col("value")), lambda doc: card_problem(F.col("value"), doc))
+    reason = let(card_document(F.col("value").cast("string")), lambda doc: card_problem(F.col("value"), doc))
     return (cards.select("partition", "offset", "timestamp", reason.alias("reason"),
                          F.col("value").cast("string").alias("payload"))
             .filter(F.col("reason").isNotNull()))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.network import has_address
@@ -103,56 +103,58 @@ def processing_latency(alerts: DataFrame, processed_at: str = "ingested_at", buc
     if not exact:
         return (rows.groupBy("window_start")
                 .agg(F.count(F.lit(1)).alias("alert_count"), F.avg("lat").alias("avg_ms"),
-                     F.percentile_approx("lat", F.lit(0.95), F.lit(accuracy)).cast("double").alias("p95_ms"),
-                     F.max("lat").alias("max_ms")))
-    return exact_quantile_by_group(rows, ["window_start"], "lat", 0.95, accuracy).select(
+                     F.percentile_approx("lat", F.array(F.lit(0.95), F.lit(0.94)), F.lit(accuracy)).alias("_q"),
+                     F.max("lat").alias("max_ms"))
+                .select("window_start", "alert_count", "avg_ms", _nearest_p95().alias("p95_ms"), "max_ms"))
+    return exact_quantile_by_group(rows, ["window_start"], "lat", 0.95).select(
         "window_start", F.col("_n").alias("alert_count"), F.col("_avg").alias("avg_ms"),
         F.col("_q").alias("p95_ms"), F.col("_max").alias("max_ms"))
 
 
-def exact_quantile_by_group(df: DataFrame, keys: list[str], value: str, q: float,
-                            accuracy: int = 10000) -> DataFrame:
+def _nearest_p95() -> Column:
+    """Of the sketch's values at 0.95 and 0.94, the one whose rank is nearer to ``0.95 (n - 1)``.
+
+    The sketch returns the value of rank ``ceil(q n) - 1``, which for 0.95 lies up to one rank too high.
+    """
+    def miss(q: float) -> Column:
+        return F.abs(F.ceil(F.lit(q) * F.col("alert_count")) - 1 - F.lit(0.95) * (F.col("alert_count") - 1))
+
+    return F.when(miss(0.94) < miss(0.95), F.col("_q")[1]).otherwise(F.col("_q")[0]).cast("double")
+
+
+def exact_quantile_by_group(df: DataFrame, keys: list[str], value: str, q: float) -> DataFrame:
     """Exact interpolated quantile ``q`` of ``value`` per group, plus ``_n``, ``_avg``, ``_max``.
 
     The quantile is ``x[floor(r)] + (r - floor(r)) * (x[ceil(r)] - x[floor(r)])`` with
-    ``r = q * (n - 1)`` over the sorted non-null values. A mergeable sketch first
-    brackets the two target ranks with a narrow value band per group; only
-    values inside the band (about ``6 n / accuracy`` of them) are ordered, so no
-    group is ever held in one task. A group whose band misses a target (only
-    possible for small groups) orders all of its values instead.
+    ``r = q * (n - 1)`` over the sorted non-null values. A first scan counts
+    the values of each whole number, which tells in which one or two of them
+    the target ranks lie; a second scan counts the distinct values there. Only
+    counts are ever ordered, so neither a large group nor many equal values
+    gather in one task.
     """
-    from pyspark.sql import Window
-
-    margin = 3.0 / accuracy
-    vals = df.filter(F.col(value).isNotNull())
-    stats = (vals.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.avg(value).alias("_avg"), F.max(value).alias("_max"),
-                  F.percentile_approx(value, F.array(F.lit(max(0.0, q - margin)), F.lit(min(1.0, q + margin))),
-                                      F.lit(accuracy)).alias("_band")))
-    marked = (vals.join(stats.select(*keys, "_band"), keys)
-              .withColumn("_below", F.col(value) < F.col("_band")[0])
-              .withColumn("_inside", F.col(value).between(F.col("_band")[0], F.col("_band")[1])))
-    counts = (marked.groupBy(*keys)
-              .agg(F.count_if("_below").alias("_nbelow"), F.count_if("_inside").alias("_ninside")))
-    rank = F.lit(q) * (F.col("_n") - 1)
-    targets = (stats.join(counts, keys)
-               .withColumn("_r", rank)
-               .withColumn("_lo", F.floor("_r").cast("long"))
-               .withColumn("_hi", F.ceil("_r").cast("long"))
-               .withColumn("_banded", (F.col("_nbelow") <= F.col("_lo"))
-                           & (F.col("_hi") < F.col("_nbelow") + F.col("_ninside"))))
-    candidates = (marked.join(targets.select(*keys, "_banded", "_nbelow", "_lo", "_hi"), keys)
-                  .filter(~F.col("_banded") | F.col("_inside")))
-    in_group = Window.partitionBy(*keys).orderBy(value)
-    ranked = candidates.withColumn(
-        "_rank", F.row_number().over(in_group) - 1 + F.when(F.col("_banded"), F.col("_nbelow")).otherwise(0))
-    picked = (ranked.filter((F.col("_rank") == F.col("_lo")) | (F.col("_rank") == F.col("_hi")))
-              .groupBy(*keys)
-              .agg(F.max(F.when(F.col("_rank") == F.col("_lo"), F.col(value))).alias("_xlo"),
-                   F.max(F.when(F.col("_rank") == F.col("_hi"), F.col(value))).alias("_xhi")))
-    return (targets.join(picked, keys)
-            .withColumn("_q", F.col("_xlo") + (F.col("_r") - F.col("_lo")) * (F.col("_xhi") - F.col("_xlo")))
-            .select(*keys, "_n", "_avg", "_max", "_q"))
+    vals = df.filter(F.col(value).isNotNull()).withColumn("_bin", F.floor(value))
+    bins = vals.groupBy(*keys, "_bin").agg(F.count(F.lit(1)).alias("_count"), F.sum(value).alias("_sum"),
+                                           F.max(value).alias("_top"))
+    group = Window.partitionBy(*keys)
+    bins = (bins.withColumn("_before", F.sum("_count").over(group.orderBy("_bin")) - F.col("_count"))
+            .withColumn("_n", F.sum("_count").over(group))
+            .withColumn("_avg", F.sum("_sum").over(group) / F.col("_n"))
+            .withColumn("_max", F.max("_top").over(group))
+            .withColumn("_r", F.lit(q) * (F.col("_n") - 1))
+            .withColumn("_lo", F.floor("_r")).withColumn("_hi", F.ceil("_r")))
+
+    def holds(rank: str) -> Column:
+        return (F.col("_before") <= F.col(rank)) & (F.col(rank) < F.col("_before") + F.col("_count"))
+
+    wanted = bins.filter(holds("_lo") | holds("_hi")).drop("_count", "_sum", "_top")
+    found = vals.groupBy(*keys, "_bin", value).agg(F.count(F.lit(1)).alias("_count")).join(wanted, [*keys, "_bin"])
+    in_bin = Window.partitionBy(*keys, "_bin").orderBy(value)
+    found = found.withColumn("_before", F.col("_before") + F.sum("_count").over(in_bin) - F.col("_count"))
+    stats = [F.first(c).alias(c) for c in ("_n", "_avg", "_max", "_r", "_lo")]
+    picked = found.groupBy(*keys).agg(*stats, F.max(F.when(holds("_lo"), F.col(value))).alias("_xlo"),
+                                      F.max(F.when(holds("_hi"), F.col(value))).alias("_xhi"))
+    quantile = F.col("_xlo") + (F.col("_r") - F.col("_lo")) * (F.col("_xhi") - F.col("_xlo"))
+    return picked.select(*keys, "_n", "_avg", "_max", quantile.alias("_q"))
 
 
 def topic_throughput(decoded: DataFrame, bucket: str = "1 hour") -> DataFrame:
@@ -261,13 +263,16 @@ def burst_alerts(alerts: DataFrame, attack_type: str = "SSH_BRUTE_FORCE", window
                  slide: str | None = None, threshold: int = 5, watermark: str | None = None) -> DataFrame:
     """Addresses with at least ``threshold`` alerts of one type in a UTC-aligned window.
 
-    Tumbling by default, sliding when ``slide`` is set (each row then counts in
-    ``window / slide`` windows). Labels are not changed. On a stream, pass
+    Tumbling by default, sliding when ``slide`` (a whole part of ``window``) is
+    set: alerts are first counted per address and slide, and only the counts
+    are then added up in each window that covers them. Labels are not changed. On a stream, pass
     ``watermark`` (for example ``"10 minutes"``) so that state stays bounded and
     each closed window is emitted once in append mode; rows behind it may be dropped.
     """
     if watermark:
         alerts = alerts.withWatermark("alert_time", watermark)
+    elif slide and not alerts.isStreaming and duration_micros(window) % duration_micros(slide) == 0:
+        return _sliding_bursts(alerts, attack_type, window, slide, threshold)
     win = F.window("alert_time", window, slide) if slide else F.window("alert_time", window)
     return (with_address(alerts).filter(F.col("attack_type") == attack_type)
             .groupBy(win.alias("w"), "source_ip")
@@ -276,6 +281,20 @@ def burst_alerts(alerts: DataFrame, attack_type: str = "SSH_BRUTE_FORCE", window
             .select(F.col("w.start").alias("window_start"), "source_ip", "alert_count"))
 
 
+def _sliding_bursts(alerts: DataFrame, attack_type: str, window: str, slide: str, threshold: int) -> DataFrame:
+    """Sliding bursts from counts per slide."""
+    step = duration_micros(slide)
+    counts = (with_address(alerts).filter(F.col("attack_type") == attack_type)
+              .groupBy("source_ip", F.unix_micros(floor_time(F.col("alert_time"), slide)).alias("_slot"))
+              .agg(F.count(F.lit(1)).alias("_count")))
+    last = F.col("_slot") - F.lit(duration_micros(window) - step)
+    starts = F.explode(F.sequence(last, F.col("_slot"), F.lit(step)))
+    return (counts.select("source_ip", "_count", starts.alias("_start"))
+            .groupBy(F.timestamp_micros("_start").alias("window_start"), "source_ip")
+            .agg(F.sum("_count").alias("alert_count"))
+            .filter(F.col("alert_count") >= threshold))
+
+
 def store_replay_duplicates(alerts: DataFrame) -> DataFrame:
     """Alert documents written twice: same content, another id, later ingestion.
 
@@ -285,8 +304,6 @@ def store_replay_duplicates(alerts: DataFrame) -> DataFrame:
     than once (the replays plus rare collisions) are shuffled and ordered in
     full; collisions are then separated by the exact content.
     """
-    from pyspark.sql import Window
-
     content = [c for c in alerts.columns if c not in ("doc_id", "ingested_at")]
     hashed = alerts.withColumn("_h", F.xxhash64(*content))
     repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")

@@ -90,7 +90,7 @@ def upsert_alerts_by_position(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 # Offsets per partition folder of the position-keyed alert table.
-OFFSET_BLOCK = 1_000_000
+OFFSET_BLOCK = 10_000_000
 
 
 def merge_alerts_by_position(spark: SparkSession, alerts: DataFrame, table: str) -> None:
@@ -104,6 +104,10 @@ def merge_alerts_by_position(spark: SparkSession, alerts: DataFrame, table: str)
              .withColumn("offset_block", F.floor(F.col("offset") / F.lit(OFFSET_BLOCK)))
              .withColumn("_no_record_time", F.col("kafka_ts").isNull())
              .drop("kafka_ts"))
+    # The merge reads its batch several times; stored once, detection does not run again.
+    staged = f"{new_run_dir(spark, 'alert-batch')}/alerts"
+    batch.write.parquet(staged)
+    batch = spark.read.schema(batch.schema).parquet(staged)
     sinks.upsert_partitions(spark, batch, table, POSITION, ["topic", "partition", "offset_block"],
                             keep_from_existing={"alert_time": "_no_record_time"})
 
@@ -111,6 +115,9 @@ def merge_alerts_by_position(spark: SparkSession, alerts: DataFrame, table: str)
 def backfill_alert_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reprocess a range of days and replace exactly those days of the alert table (idempotent)."""
     records = tables.topic_records(spark, tables_dir)
+    start = dt.datetime.combine(BACKFILL_FIRST_DAY, dt.time(), dt.timezone.utc)
+    end = dt.datetime.combine(BACKFILL_LAST_DAY, dt.time(), dt.timezone.utc) + dt.timedelta(days=1)
+    records = records.filter((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
     alerts = detect.detect_alerts(records, keep=["kafka_ts"]).filter(F.col("kafka_ts").isNotNull()).drop("kafka_ts")
     table = f"{new_run_dir(spark, 'alert-backfill')}/alerts"
     sinks.overwrite_alert_days(alerts, table, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)

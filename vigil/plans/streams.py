@@ -34,7 +34,7 @@ def _run(query) -> None:
 def _snapshot(spark, aggregated, name, mode="complete", keys=None, finish=None) -> DataFrame:
     run = new_run_dir(spark, name)
     _run(live.start_snapshot_query(aggregated, f"{run}/table", f"{run}/checkpoint", mode, keys, finish))
-    latest = live.latest_snapshot(spark, f"{run}/table")
+    latest = live.latest_snapshot(spark, f"{run}/table", aggregated.schema)
     if latest is None:  # no micro-batch ran: the input was empty
         return spark.createDataFrame([], aggregated.schema)
     return latest
@@ -91,7 +91,7 @@ def correlate_feeds_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live log/card pairing as a stream-stream interval join with watermarks."""
     left = _stream(spark, tables_dir, "alert_store")
     right = _stream(spark, tables_dir, "alert_store")
-    pairs = correlate.correlate_feed_streams(left, right, "1 hour", WATERMARK)
+    pairs = correlate.correlate_feed_streams(left, right, "1 hour", WATERMARK, bucket="15 minutes")
     return _appended(spark, pairs, "correlate-feeds")
 
 

@@ -48,17 +48,12 @@ TRANSACTION = T.StructType([
 ])
 
 # Card record carried as JSON on the fraud topic; extra members are ignored.
-CARD_RECORD = T.StructType([
-    T.StructField("transaction_id", T.StringType()),
-    T.StructField("amount", T.DoubleType()),
-    T.StructField("currency", T.StringType()),
-    T.StructField("country", T.StringType()),
-    T.StructField("city", T.StringType()),
-    T.StructField("ip", T.StringType()),
-    T.StructField("user", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("geoip", T.StructType([T.StructField("location", T.StringType())])),
-])
+# Members are read with their JSON type; the array is what a payload in brackets parses to.
+CARD_DOCUMENT = T.ArrayType(T.StructType([
+    *[T.StructField(name, T.VariantType()) for name in (
+        "transaction_id", "amount", "currency", "country", "city", "ip", "user", "status")],
+    T.StructField("geoip", T.StructType([T.StructField("location", T.VariantType())])),
+]))
 
 # The alert schema produced by detection, in column order.
 ALERT_COLUMNS = ["alert_time", "attack_type", "source_ip", "user", "geoip", "transaction", "raw_message"]

@@ -16,11 +16,13 @@ from pyspark.sql.utils import AnalysisException
 
 from vigil.functions.time import utc_date
 from vigil.schemas import ALERT, ALERT_COLUMNS, TOPIC_RECORD
+from vigil.session import new_run_dir
 
+RUN = "run"
 VERSION = "version"
-SLOT = "slot"
-# Snapshots kept by a versioned table: the newest and the ones a slow reader may still read.
-KEEP_VERSIONS = 3
+SNAPSHOT = [T.StructField(RUN, T.LongType()), T.StructField(VERSION, T.LongType())]
+# What a search index calls the time of an event.
+INDEX_TIME = "@timestamp"
 
 
 def with_event_date(alerts: DataFrame, time_col: str = "alert_time") -> DataFrame:
@@ -71,9 +73,11 @@ def write_alerts(alerts: DataFrame, path: str | None = None, checkpoint: str | N
 
     For a stream this starts and returns the query (file sink, exactly once);
     ``checkpoint`` is required. Another ``sink_format`` (a search-index
-    connector, for instance) receives the alert columns with ``options``.
+    connector, for instance) receives the alert columns with ``options``, the
+    alert time under the name ``@timestamp`` that index patterns look for.
     """
     if sink_format != "parquet":
+        alerts = alerts.withColumnRenamed("alert_time", INDEX_TIME)
         writer = alerts.writeStream if alerts.isStreaming else alerts.write.mode("append")
         writer = writer.format(sink_format)
         for key, value in (options or {}).items():
@@ -109,56 +113,71 @@ def overwrite_alert_days(alerts: DataFrame, path: str, first_day: dt.date, last_
     """Replace exactly the ``event_date`` partitions from ``first_day`` to ``last_day``.
 
     Rows outside the range are not written and other dates stay untouched
-    (dynamic partition overwrite); a rerun gives the same table.
+    (dynamic partition overwrite); a day in range that has alerts in the table
+    but none among ``alerts`` ends up empty. A rerun gives the same table. The
+    new rows are stored first, so detection runs once.
     """
+    spark = alerts.sparkSession
     dated = with_event_date(alerts).filter(F.col("event_date").between(F.lit(first_day), F.lit(last_day)))
-    (dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date").parquet(path))
-
-
-def read_versioned(spark: SparkSession, path: str) -> tuple[DataFrame | None, int | None]:
-    """Latest snapshot of a versioned table and its version number (``None`` when empty)."""
+    staged = f"{new_run_dir(spark, 'alert-days')}/alerts"
+    dated.write.parquet(staged)
+    dated = spark.read.schema(dated.schema).parquet(staged)
+    (dated.hint("rebalance", "event_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path))
+    table = read_alerts(spark, path, with_date=True).filter(F.col("event_date").between(F.lit(first_day), F.lit(last_day)))
+    emptied = table.select("event_date").distinct().join(dated.select("event_date").distinct(), "event_date", "left_anti")
+    for row in emptied.collect():  # at most one row per day in range
+        dated.drop("event_date").limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/event_date={row[0]}")
+
+
+def read_versioned(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame | None, int | None]:
+    """Latest snapshot of a versioned table and its version number (``None`` when empty).
+
+    ``schema`` is that of the snapshots. The latest is the highest version of
+    the run that started last, so a new run's first report replaces the old
+    run's last one.
+    """
     try:
-        table = spark.read.parquet(path)
+        table = spark.read.schema(T.StructType([*schema.fields, *SNAPSHOT])).parquet(path)
     except AnalysisException:
         return None, None
-    latest = table.agg(F.max(VERSION)).first()[0]
+    latest = table.agg(F.max(F.struct(RUN, VERSION))).first()[0]
     if latest is None:
         return None, None
-    return table.filter(F.col(VERSION) == latest).drop(VERSION, SLOT), int(latest)
+    return table.filter((F.col(RUN) == latest[0]) & (F.col(VERSION) == latest[1])).drop(RUN, VERSION), latest[1]
 
 
-def write_version(df: DataFrame, path: str, version: int, keep: int = KEEP_VERSIONS) -> None:
-    """Write ``df`` as snapshot ``version`` of a versioned table.
+def write_version(df: DataFrame, path: str, version: int, run: int = 0) -> None:
+    """Write ``df`` as snapshot ``version`` of run ``run`` of a versioned table.
 
-    Snapshots rotate through ``keep`` slots, so the table holds at most that
-    many; writing a version again (a replayed micro-batch) rewrites its slot
-    with the same rows. Readers take the highest version present.
+    Every snapshot has its own folder, so one that is being read is never
+    overwritten; only writing the same version of a run again (a replayed
+    micro-batch) replaces it, with the same rows. Old snapshots are report-sized
+    and stay until the storage's own retention rules remove them.
     """
-    (df.withColumn(VERSION, F.lit(version).cast("long"))
-     .write.mode("overwrite").parquet(f"{path.rstrip('/')}/{SLOT}={version % keep}"))
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{RUN}={run}/{VERSION}={version}")
 
 
 def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], version: int,
-                 keep_from_existing: dict | None = None, finish=None) -> None:
+                 keep_from_existing: dict | None = None, finish=None, run: int = 0) -> None:
     """Upsert ``updates`` into the versioned table at ``path`` as snapshot ``version``.
 
     Rows whose key is in ``updates`` are replaced, others are carried over from
-    the latest snapshot before ``version``; writing the same version twice
+    the same run's latest snapshot before ``version``; writing the same version twice
     gives the same snapshot, so a replayed micro-batch changes nothing.
     ``keep_from_existing`` maps a column to a boolean column of ``updates``;
     where it is true and the key already exists, the existing value is kept.
     ``finish`` (for example a top-k) is applied to the merged rows before writing.
     """
+    flags = list((keep_from_existing or {}).values())
+    columns = [c for c in updates.columns if c not in flags]
     try:
-        table = spark.read.parquet(path)
-        base = table.filter(F.col(VERSION) < version)
-        latest = base.agg(F.max(VERSION)).first()[0]
-        base = base.filter(F.col(VERSION) == latest).drop(VERSION, SLOT) if latest is not None else None
+        schema = T.StructType([*updates.select(*columns).schema.fields, *SNAPSHOT])
+        table = spark.read.schema(schema).parquet(path).filter((F.col(RUN) == run) & (F.col(VERSION) < version))
+        latest = table.agg(F.max(VERSION)).first()[0]
+        base = table.filter(F.col(VERSION) == latest).drop(RUN, VERSION) if latest is not None else None
     except AnalysisException:
         base = None
-    flags = list((keep_from_existing or {}).values())
-    columns = [c for c in updates.columns if c not in flags]
     if base is None:
         merged = updates.select(*columns)
     else:
@@ -172,7 +191,7 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[
                     col_name, F.when(F.col(flag) & F.col(f"_old_{col_name}").isNotNull(), F.col(f"_old_{col_name}"))
                     .otherwise(F.col(col_name)))
         merged = carried.unionByName(replaced.select(*columns))
-    write_version(finish(merged) if finish else merged, path, version)
+    write_version(finish(merged) if finish else merged, path, version, run)
 
 
 def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
@@ -192,7 +211,7 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str, keys:
     flags = list((keep_from_existing or {}).values())
     columns = [c for c in updates.columns if c not in flags]
     try:
-        table = spark.read.parquet(path)
+        table = spark.read.schema(updates.select(*columns).schema).parquet(path)
     except AnalysisException:
         table = None
     if table is None:
@@ -210,5 +229,6 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str, keys:
                     col_name, F.when(F.col(flag) & F.col(f"_old_{col_name}").isNotNull(), F.col(f"_old_{col_name}"))
                     .otherwise(F.col(col_name)))
         merged = carried.unionByName(replaced.select(*columns))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rows of one partition folder meet in one task (adaptive execution splits a large one): few files per folder.
+    (merged.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))

@@ -8,10 +8,13 @@ running counts themselves live in the query's checkpoint.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from vigil.sources import sinks
 
@@ -37,12 +40,14 @@ def start_snapshot_query(
     if mode == "update" and not keys:
         raise ValueError("update mode needs the group keys")
 
+    run = run_number(aggregated.sparkSession, checkpoint)
+
     def write_batch(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         if mode == "complete":
-            sinks.write_version(finish(batch) if finish else batch, path, epoch)
+            sinks.write_version(finish(batch) if finish else batch, path, epoch, run)
         else:
-            sinks.merge_by_key(spark, batch, path, keys, epoch, finish=finish)
+            sinks.merge_by_key(spark, batch, path, keys, epoch, finish=finish, run=run)
 
     return (aggregated.writeStream.outputMode(mode).foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
@@ -59,7 +64,23 @@ def start_append_query(df: DataFrame, path: str, checkpoint: str, trigger: dict
     return writer.start(path)
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest snapshot written by :func:`start_snapshot_query`."""
-    df, _ = sinks.read_versioned(spark, path)
+def run_number(spark: SparkSession, checkpoint: str) -> int:
+    """When the checkpoint was first used, in microseconds; a restart from it gives the same number.
+
+    The number is kept in a small table inside the checkpoint folder. It
+    orders the snapshots of several runs: micro-batches count from zero again
+    whenever a query starts with a new checkpoint.
+    """
+    path = f"{checkpoint.rstrip('/')}/report-run"
+    try:
+        return spark.read.schema("run long").parquet(path).first()[0]
+    except AnalysisException:
+        run = time.time_ns() // 1000
+        spark.range(run, run + 1, 1, 1).toDF("run").write.parquet(path)
+        return run
+
+
+def latest_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The newest snapshot, of the given schema, written by :func:`start_snapshot_query`."""
+    df, _ = sinks.read_versioned(spark, path, schema)
     return df
