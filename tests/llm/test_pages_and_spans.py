@@ -48,7 +48,7 @@ def test_cut_is_the_minimum():
 def test_urls(spark):
     urls = ["http://WWW.Example.NET/en/1?x", "https://a.net/x", "http://a.net?x", "http://net/", "http://xnet/",
             "http://x.example.com/de/", "http://b.org/fr/1#/", None, "no url", "http://casinowin.example.org/en/",
-            "ftp://the.example.org/en/", "://"]
+            "ftp://the.example.org/en/", "://", *[f"http://freebets.example.org/en/{k}" for k in range(10)]]
     pages = spark.createDataFrame([(k, u, "<p>the win of the people</p>" * 50) for k, u in enumerate(urls)],
                                   "page_id long, url string, html string")
     segmenter = url_filter.fit_segmenter(pages)
