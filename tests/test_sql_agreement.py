@@ -56,6 +56,9 @@ CASES = {
     "detect_and_locate_alerts": (pipelines.detect_and_locate_alerts, sql.DETECT_AND_LOCATE_ALERTS),
     "upsert_alerts_by_position": (pipelines.upsert_alerts_by_position, sql.UPSERT_ALERTS_BY_POSITION),
     "backfill_alert_days": (pipelines.backfill_alert_days, sql.BACKFILL_ALERT_DAYS),
+    "alert_volume_anomalies": (alerts.alert_volume_anomalies, sql.ALERT_VOLUME_ANOMALIES),
+    "impossible_travel": (alerts.impossible_travel, sql.IMPOSSIBLE_TRAVEL),
+    "logins_after_brute_force": (alerts.logins_after_brute_force, sql.LOGINS_AFTER_BRUTE_FORCE),
     "attacks_by_type_stream": (streams.attacks_by_type_stream, sql.ATTACKS_BY_TYPE),
     "alert_timeline_stream": (streams.alert_timeline_stream, sql.ALERT_TIMELINE),
     "top_source_ips_stream": (streams.top_source_ips_stream, sql.TOP_SOURCE_IPS),

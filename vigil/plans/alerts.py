@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigil.operators import correlate, geo, reports, sessions
+from vigil.operators import correlate, geo, investigate, reports, sessions
 from vigil.sources import tables
 
 UTC = dt.timezone.utc
@@ -154,3 +154,18 @@ def geoip_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def card_ip_country_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Card alerts whose card country differs from their address's country."""
     return geo.card_ip_country_mismatch(_alerts(spark, tables_dir), tables.ip_ranges(spark, tables_dir))
+
+
+def alert_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours with far more alerts of a type than in the week before."""
+    return investigate.alert_volume_anomalies(_alerts(spark, tables_dir))
+
+
+def impossible_travel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card users whose consecutive alerts lie too far apart for the time between them."""
+    return investigate.impossible_travel(_alerts(spark, tables_dir))
+
+
+def logins_after_brute_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful SSH logins from addresses that had just failed repeatedly."""
+    return investigate.logins_after_brute_force(tables.topic_records(spark, tables_dir))

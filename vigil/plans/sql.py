@@ -483,3 +483,55 @@ SELECT alert_time, attack_type, source_ip, "user",
        "transaction", raw_message
 FROM alerts a LEFT JOIN ip_ranges r ON a.ipnum BETWEEN r.ip_start AND r.ip_end
 """
+
+ALERT_VOLUME_ANOMALIES = """
+WITH span AS (
+    SELECT date_trunc('hour', min(alert_time)) AS lo, date_trunc('hour', max(alert_time)) AS hi FROM alert_store
+), hours AS (
+    SELECT unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS h FROM span
+), counts AS (
+    SELECT h, t.attack_type, count(a.doc_id) AS n
+    FROM hours CROSS JOIN (SELECT DISTINCT attack_type FROM alert_store) t
+    LEFT JOIN alert_store a ON date_trunc('hour', a.alert_time) = h AND a.attack_type = t.attack_type
+    GROUP BY h, t.attack_type
+), judged AS (
+    SELECT *, avg(n) OVER w AS mean, stddev_pop(n) OVER w AS dev, count(*) OVER w AS before
+    FROM counts WINDOW w AS (PARTITION BY attack_type ORDER BY h ROWS BETWEEN 168 PRECEDING AND 1 PRECEDING)
+)
+SELECT h AS window_start, attack_type, n AS alert_count, mean AS baseline_mean, dev AS baseline_stddev
+FROM judged WHERE before = 168 AND n > mean + 3 * dev
+"""
+
+IMPOSSIBLE_TRAVEL = f"""
+WITH pts AS (
+    SELECT doc_id, "user", alert_time, {_LAT} AS lat, {_LON} AS lon FROM alert_store
+    WHERE attack_type = 'CARDING_FRAUD' AND "user" <> 'unknown'
+), pairs AS (
+    SELECT doc_id, "user", lag(doc_id) OVER w AS previous_doc_id,
+           2 * 6371 * asin(sqrt(least(1, pow(sin(radians(lat - lag(lat) OVER w) / 2), 2)
+             + cos(radians(lat)) * cos(radians(lag(lat) OVER w)) * pow(sin(radians(lon - lag(lon) OVER w) / 2), 2)))) AS km,
+           (epoch_us(alert_time) - epoch_us(lag(alert_time) OVER w)) / 3.6e9 AS hours
+    FROM pts WHERE lat IS NOT NULL
+    WINDOW w AS (PARTITION BY "user" ORDER BY alert_time, doc_id)
+)
+SELECT doc_id, previous_doc_id, "user", km AS distance_km, hours
+FROM pairs WHERE previous_doc_id IS NOT NULL AND km >= 700 AND km > 900 * hours
+"""
+
+_LOGIN = r"(Failed|Accepted) [^ \t\n\x0B\f\r]+ for (?:invalid user )?([^ \t\n\x0B\f\r]+) from ([^ \t\n\x0B\f\r]+)"
+
+LOGINS_AFTER_BRUTE_FORCE = f"""
+WITH logs AS (
+    SELECT DISTINCT "partition", "offset", "timestamp" AS t, decode("value") AS v FROM topic_records
+    WHERE topic = 'syslogs' AND "timestamp" IS NOT NULL AND "value" IS NOT NULL
+), logins AS (
+    SELECT "partition", "offset", t, regexp_extract(v, '{_LOGIN}', 1) AS outcome,
+           regexp_extract(v, '{_LOGIN}', 2) AS account, regexp_extract(v, '{_LOGIN}', 3) AS source_ip
+    FROM logs WHERE regexp_matches(v, '{_LOGIN}')
+)
+SELECT o."partition", o."offset", o.t AS login_ts, o.source_ip, o.account, count(*) AS failed_count,
+       count(DISTINCT f.account) AS accounts_tried, bool_or(f.account = o.account) AS same_account
+FROM logins o JOIN logins f ON f.source_ip = o.source_ip AND f.t < o.t AND f.t >= o.t - INTERVAL 1 HOUR
+WHERE o.outcome = 'Accepted' AND f.outcome = 'Failed'
+GROUP BY ALL HAVING count(*) >= 5
+"""
