@@ -47,7 +47,8 @@ def prefixes(windows: DataFrame, docs: DataFrame) -> DataFrame:
     seen = docs.select(F.explode("words").alias("token")).join(F.broadcast(tokens), "token", "left_semi")
     counts = seen.groupBy("token").count()
     placed = windows.select("window", "items", F.posexplode("window").alias("offset", "token"))
-    placed = placed.join(counts, "token", "left")
+    # One row at most per word of a bounded set of windows; a word that many windows share stays spread out.
+    placed = placed.join(F.broadcast(counts), "token", "left")
     order = F.struct(F.coalesce("count", F.lit(0)), "token", "offset")
     best = placed.groupBy("window").agg(F.min(order).alias("best"), F.first("items").alias("items"))
     return best.filter("best.col1 > 0").select("window", "items", "best.token", "best.offset")
