@@ -9,8 +9,9 @@ from html import unescape
 TAG = re.compile(r"""<(?:!--|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|[!?/][^>]*>|([a-zA-Z])[^>]*>)""")
 ATTRIBUTES = re.compile(r"""(?:^|\s)(class|id|role|hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 #: Elements whose content is never shown as text.
-SILENT = {"script", "style", "noscript", "template", "svg", "head", "iframe", "object", "textarea", "select", "canvas"}
-RAW = {"script", "style", "textarea", "title"}
+SILENT = {"script", "style", "title", "noscript", "template", "svg", "head", "iframe", "object", "textarea", "select",
+          "canvas"}
+RAW = {"script", "style", "textarea"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
@@ -122,8 +123,7 @@ def blocks(html: str) -> list[Block]:
                     break
         if tag in RAW:
             end = re.compile(f"</{tag}", re.I).search(html, at)
-            if tag != "title":
-                at = end.start() if end else len(html)
+            at = end.start() if end else len(html)
         if tag in VOID or match[3].endswith("/") and tag not in INLINE and tag not in HOLDERS:
             continue
         top = stack[-1]
