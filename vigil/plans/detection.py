@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators import detect, reports
+from vigil.operators import detect, missed, reports
 from vigil.sources import tables
 
+# Records before this time teach the ranking of missed attacks; later ones are ranked.
+RANKING_SPLIT = dt.datetime(2024, 3, 22, tzinfo=dt.timezone.utc)
+
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detect.decode_envelope(tables.topic_records(spark, tables_dir))
@@ -95,3 +100,13 @@ def alerts_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
 def signature_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which combinations of signatures log records match, and how often."""
     return detect.signature_overlap(_decoded(spark, tables_dir))
+
+
+def encoded_attacks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attacks that slip past the signatures because their payload is URL-encoded."""
+    return missed.encoded_attacks(tables.topic_records(spark, tables_dir))
+
+
+def missed_attack_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Later log records scored by how much they look like earlier attacks, for review."""
+    return missed.rank_missed_attacks(tables.topic_records(spark, tables_dir), RANKING_SPLIT)
