@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from vigil.llm import decontamination, mixing, pii, simhash, toxicity
 from vigil.llm.queries import read
 from vigil.llm.storage import stored
+from vigil.llm.text import packed
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove documents that the toxicity model marks; it learns from the labelled ones."""
     model = toxicity.fit(docs, read(spark, tables_dir, "labels"))
-    return toxicity.score(docs, model).filter("predicted = 0").select(*docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    kept = toxicity.score(docs.select("text", others), model).filter("predicted = 0")
+    return kept.select(*[F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,12 +41,16 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that every source has its share; ``copy`` numbers the copies."""
+    """Repeat or leave out documents so that every source has its share.
+
+    Adds ``size`` (words) and ``copy`` (1, 2, ... for each document), in place of columns of these names.
+    """
     size = mixing.word_count(F.col("text"))
     sized = stored(docs.select("doc_id", "source", size.alias("size")), "sizes")
-    mixed = mixing.apply_plan(docs.withColumn("size", size), mixing.plan(sized))
-    copies = F.sequence(F.lit(1), F.col("copies").cast("int"))
-    return mixed.filter("copies > 0").select(*docs.columns, "size", F.explode(copies).alias("copy"))
+    mixed = mixing.apply_plan(packed(docs, "doc_id", "source", size.alias("size")), mixing.plan(sized))
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("size", "copy")]
+    return mixed.filter("copies > 0").select(*kept, "size", copies)
 
 
 STAGES = [

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.storage import stored
-from vigil.llm.text import ascii_lower
+from vigil.llm.text import ascii_lower, packed
 
 WINDOW = 10
 #: Document words joined together; each piece also carries the words that a window starting in it needs.
@@ -115,4 +115,4 @@ def with_leaks(docs: DataFrame, leaks: DataFrame, how: str) -> DataFrame:
 def remove_leaks(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
     """Drop every document that holds a benchmark window; the rest stays as it is."""
     leaks = find_leaks(docs, items, text).select("doc_id", "text_hash")
-    return with_leaks(docs.withColumn("text_hash", F.xxhash64(text)), leaks, "left_anti")
+    return with_leaks(packed(docs, "doc_id", F.xxhash64(text).alias("text_hash")), leaks, "left_anti").select("row.*")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.storage import stored
+from vigil.llm.text import packed
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -119,11 +120,13 @@ def plan(docs: DataFrame, key: str = "doc_id", **settings) -> DataFrame:
 def apply_plan(docs: DataFrame, made: DataFrame, key: str = "doc_id") -> DataFrame:
     """Add ``source_size``, ``target``, ``copies`` and ``taken`` (copies times ``size``) to each document.
 
-    ``docs`` has ``key``, ``source`` and ``size``; other columns pass through.
+    ``docs`` has ``key``, ``source`` and ``size``; other columns pass through,
+    except that those with the names of the new ones are replaced.
     Rows with the same key and source, null keys included, get the same number
     of copies. A source of size zero takes nothing.
     """
-    rows = ranked(docs, made, key)
+    rows = ranked(packed(docs, key, "source", "size"), made, key)
     copies = F.col("copies") + F.coalesce((F.col("rank") <= F.col("cut")).cast("long"), F.lit(0))
-    rows = rows.withColumn("copies", copies).drop("rank", "cut")
-    return rows.withColumn("taken", F.col("copies") * F.col("size"))
+    rows = rows.withColumns({"copies": copies, "taken": copies * F.col("size")})
+    added = ("source_size", "target", "copies", "taken")
+    return rows.select(*[F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in added], *added)

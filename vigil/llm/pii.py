@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm import boosting
+from vigil.llm.text import packed
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -182,13 +183,14 @@ def find(docs: DataFrame, detector: Detector, text: str = "text") -> DataFrame:
     ``spans`` holds the strict spans and the candidates that the trees accept:
     those at or above the threshold of their kind that overlap no strict span
     and no accepted candidate of a higher score. Positions count code points,
-    the end is exclusive. A null text has no spans.
+    the end is exclusive. A null text has no spans. Columns of ``docs`` with
+    the names of the new ones are replaced.
     """
     content = F.coalesce(F.col(text), F.lit(""))
     strict = F.when(content.rlike(LOOSE_HINT), all_strict(content)).otherwise(all_strict(F.lit("")))
     found = F.when(content.rlike(LOOSE_HINT), candidates(content)).otherwise(candidates(F.lit("")))
     least = F.array(*[F.lit(float(log_odds(detector.thresholds[kind]))) for kind in KINDS])
-    rows = docs.withColumns({"strict_spans": strict, "candidates": found})
+    rows = packed(docs, strict.alias("strict_spans"), found.alias("candidates"))
     rows = rows.withColumn("candidates", F.filter("candidates", lambda x: ~F.exists(
         "strict_spans", lambda s: overlaps(s, x))))
     scored = F.transform("candidates", lambda x: F.struct(
@@ -202,7 +204,8 @@ def find(docs: DataFrame, detector: Detector, text: str = "text") -> DataFrame:
 
     added = F.transform(F.filter("candidates", lambda x: ~beaten(x)),
                         lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
-    return rows.withColumn("spans", F.array_sort(F.concat("strict_spans", added))).drop("candidates")
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("strict_spans", "spans")]
+    return rows.select(*kept, "strict_spans", F.array_sort(F.concat("strict_spans", added)).alias("spans"))
 
 
 def log_odds(probability: float) -> float:
@@ -217,9 +220,9 @@ def redact(docs: DataFrame, detector: Detector, text: str = "text") -> DataFrame
     null texts and all other columns stay as they are.
     """
     kinds = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
-    found = find(docs.withColumn("text_to_redact", F.col(text)), detector, "text_to_redact")
+    found = find(packed(docs, F.col(text).alias("content")), detector, "content")
     by_place = F.array_sort(F.transform("spans", lambda x: F.struct(x["start"], x["end"], x["kind"])))
-    content = F.col("text_to_redact")
+    content = F.col("content")
     rebuilt = F.aggregate(
         by_place, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
         lambda a, x: F.struct(
@@ -229,4 +232,4 @@ def redact(docs: DataFrame, detector: Detector, text: str = "text") -> DataFrame
                 F.element_at(kinds, x["kind"] + 1)))).alias("parts")),
         lambda a: F.concat(F.array_join(a["parts"], ""), F.substring(content, a["at"] + 1, F.length(content))))
     clean = F.when(F.size("spans") > 0, rebuilt).otherwise(content)
-    return found.withColumn(text, clean).select(*docs.columns)
+    return found.select(*[clean.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])

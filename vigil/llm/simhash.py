@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from vigil.llm.storage import stored
-from vigil.llm.text import map_texts
+from vigil.llm.text import map_texts, packed
 
 SEED = 42
 #: Fingerprints that agree on a block of bits are joined in one task up to this number, else split further.
@@ -252,7 +252,7 @@ def keep_one(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, tex
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
     chosen = groups.groupBy("root").agg(F.min_by(F.struct("doc_id", "text_hash"), order).alias("kept"))
     chosen = chosen.select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_hash").alias("kept_hash"))
-    keyed = docs.withColumn("kept_hash_of_row", F.xxhash64(text))
+    keyed = packed(docs, "doc_id", F.xxhash64(text).alias("text_hash"))
     kept = keyed.join(chosen, F.col("doc_id").eqNullSafe(F.col("kept_id"))
-                      & (F.col("kept_hash_of_row") == F.col("kept_hash")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "kept_hash_of_row"]).drop("kept_hash_of_row")
+                      & (F.col("text_hash") == F.col("kept_hash")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "text_hash"]).select("row.*")

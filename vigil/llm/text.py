@@ -25,6 +25,15 @@ def ascii_lower(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
+def packed(table: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns`` of ``table`` beside ``row``, a struct of its whole row.
+
+    An operator can then add columns of its own, whatever the names in the
+    table are, and give the row back with ``row.*``.
+    """
+    return table.select(F.struct("*").alias("row"), *columns)
+
+
 def plain_words(text: bytes) -> list[bytes]:
     """Words of ``text`` without punctuation, A-Z lower-cased."""
     return text.translate(WORD_BYTES).split()
