@@ -64,6 +64,20 @@ def test_urls(spark):
     assert rows[9][3] == "block" and rows[10][3] == "allow"
 
 
+def test_rare_words_of_large_tables_count(spark):
+    """60,000 made-up words are all more frequent than those that decide."""
+    common = ["".join(w) for w in itertools.islice(itertools.product("bcdfghjklmnpqrst", repeat=4), 60_000)]
+    rows = [("http://a.example/" + "/".join(common), " ".join(common))] * 4
+    rows += [(f"http://zephyr.example/casino/{k}", "zephyr lagoon casino") for k in range(3)]
+    rows += [("http://zephyrlagoon.example/", "")]
+    pages = spark.createDataFrame(rows, "url string, html string")
+    segmenter = url_filter.fit_segmenter(pages)
+    assert segmenter.split("zephyrlagoon") == ("zephyr", "lagoon")
+    found = url_filter.judge(pages, segmenter, url_filter.fit_bayes(pages, segmenter))
+    assert {r.host: r.verdict for r in found.select("host", "verdict").distinct().collect()} == {
+        "a.example": "allow", "zephyr.example": "block", "zephyrlagoon.example": "block"}
+
+
 def test_archive_records_round_trip(spark):
     """The responses are made up for the test."""
     rows = [("<urn:uuid:1>", "http://a/", "2024-03-01T00:00:00Z", "HTTP/1.1 200 OK\r\nX-A: b: c\r\n",
