@@ -25,8 +25,9 @@ STRICT = {
 HINTS = {"email": "@", "ip": ".", "phone": "+"}
 
 # Loose formats: spaced or bracketed addresses, numbers in groups, numbers without a plus sign.
+# A mail address ends in letters, unlike the time in "lunch @ 12.30".
 LOOSE = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?: ?@ ?| ?[\[(]at[\])] ?)[A-Za-z0-9-]++(?:(?: ?[\[(]dot[\])] ?|\.)[A-Za-z0-9-]++)++",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?: ?@ ?| ?[\[(]at[\])] ?)[A-Za-z0-9-]++(?:(?: ?[\[(]dot[\])] ?|\.)[A-Za-z0-9-]++)++(?<=[A-Za-z]{2})",
     "ip": r"(?<![0-9.])[0-9]{1,3}(?:(?:\[\.\]|\.)[0-9]{1,3}){3}(?![0-9.])",
     "card": r"(?<![0-9])(?<![0-9][ .-])[0-9](?:[ .-]?[0-9]){12,18}(?![ .-]?[0-9])",
     "phone": r"(?<![0-9A-Za-z])(?:\+|00)?[0-9]{0,3}[ .-]?\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9A-Za-z])",
@@ -126,7 +127,7 @@ def candidates(text: Column) -> Column:
 
 @dataclass
 class Detector:
-    """Trees over candidate features and, for each kind, the probability from which a candidate is redacted."""
+    """Trees over candidate features and, for each kind, the log-odds from which a candidate is redacted."""
 
     trees: boosting.Trees
     thresholds: dict[str, float]
@@ -141,40 +142,87 @@ def all_strict(text: Column) -> Column:
     return F.concat(*[strict_spans(text, kind) for kind in KINDS])
 
 
-def calibrated(scores: np.ndarray, labels: np.ndarray, precision: float, least: int = 20) -> float:
-    """The lowest score from which at least ``precision`` of ``least`` or more candidates are right; 2 if there is none."""
-    order = np.argsort(-scores, kind="stable")
-    share = np.cumsum(labels[order]) / np.arange(1, len(order) + 1)
-    last_of_score = np.append(np.diff(scores[order]) != 0, True)
-    good = np.flatnonzero((share >= precision) & last_of_score & (np.arange(1, len(order) + 1) >= least))
-    return float(scores[order][good[-1]]) if len(good) else 2.0
+def calibrated(margins: np.ndarray, right: np.ndarray, count: np.ndarray, precision: float, least: int = 20) -> float:
+    """The lowest log-odds from which at least ``precision`` of ``least`` or more candidates are right; else infinity.
+
+    ``count`` candidates have each of the ``margins``, and ``right`` of them are personal data.
+    """
+    order = np.argsort(-margins)
+    right, count = np.cumsum(right[order]), np.cumsum(count[order])
+    good = np.flatnonzero((right >= precision * count) & (count >= least))
+    return float(margins[order][good[-1]]) if len(good) else float("inf")
+
+
+def rewritten(kind: Column, value: Column) -> Column:
+    """Looser ways to write a strict match: array of (kind, value); kind -1 is a mere list of numbers."""
+    name, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
+    bare = F.substring(value, F.lit(2), F.length(value))
+    forms = {
+        "email": [F.concat(name, F.lit(at), F.replace(host, F.lit("."), F.lit(dot)))
+                  for at, dot in ((" [at] ", " [dot] "), ("(at)", "(dot)"), (" @ ", "."))],
+        "ip": [F.replace(value, F.lit("."), F.lit("[.]"))],
+        "card": [F.regexp_replace(digits(value), "([0-9]{4})(?=[0-9])", "$1.")],
+        "phone": [bare, F.concat(F.lit("00"), bare), F.regexp_replace(bare, "^[0-9]{1,3}[ .-]+", "")],
+    }
+    made = F.array().cast("array<struct<kind:int,value:string>>")
+    for k, name in enumerate(KINDS):
+        written = [F.struct(F.lit(k).alias("kind"), form.alias("value")) for form in forms[name]]
+        if name == "ip":
+            written.append(F.struct(F.lit(-1).alias("kind"), F.replace(value, F.lit("."), F.lit(" ")).alias("value")))
+        made = F.when(kind == k, F.array(*written)).otherwise(made)
+    return made
+
+
+def examples(docs: DataFrame, text: str) -> DataFrame:
+    """Candidates as :func:`find` meets them, beyond the strict spans: their features and ``label``.
+
+    Nobody has to label anything. Positives are strict matches, written in
+    looser ways between the words around them. Negatives are candidates of
+    another kind than the data they lie in, and those that fail the check of
+    their kind. Any other candidate may well be personal data that is only
+    loosely written, so it is no example of either.
+    """
+    rows = docs.select(F.col(text).alias("text")).filter(F.col("text").rlike(LOOSE_HINT))
+    rows = rows.select("text", all_strict(F.col("text")).alias("strict"))
+    found = rows.select("strict", F.explode(candidates(F.col("text"))).alias("x"))
+    x = F.col("x")
+    inside = F.exists("strict", lambda s: overlaps(s, x))
+    known = F.exists("strict", lambda s: (s["kind"] == x["kind"]) & overlaps(s, x))
+    fails = (((x["kind"] == KINDS.index("ip")) & (x["valid_octets"] == 0))
+             | ((x["kind"] == KINDS.index("card")) & (x["luhn"] == 0))
+             | ((x["kind"] == KINDS.index("phone")) & ~x["digits"].between(8, 15)))
+    wrong = found.filter(~known & (inside | fails)).select("x.*", F.lit(0.0).alias("label"))
+
+    spans = rows.select("text", F.explode("strict").alias("s"))
+    start, end = F.col("s.start"), F.col("s.end")
+    before = F.substring("text", F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT)))
+    after = F.substring("text", end + 1, F.lit(CONTEXT))
+    forms = F.transform(rewritten(F.col("s.kind"), F.substring("text", start + 1, end - start)), lambda form: F.struct(
+        form["kind"].alias("kind"), F.length(before).alias("start"),
+        (F.length(before) + F.length(form["value"])).alias("end"), F.concat(before, form["value"], after).alias("text")))
+    made = spans.select(F.explode(forms).alias("form"))
+    made = made.select("form", F.explode(candidates(F.col("form.text"))).alias("x")).filter(overlaps(F.col("form"), x))
+    return wrong.unionByName(made.select("x.*", (x["kind"] == F.col("form.kind")).cast("double").alias("label")))
 
 
 def fit(docs: DataFrame, text: str = "text", max_docs: int = 20_000, precision: float = 0.99) -> Detector:
-    """Train on the candidates of at most ``max_docs`` documents, chosen by a hash of the id.
+    """Train on the :func:`examples` of at most ``max_docs`` documents, chosen by a hash of the id.
 
-    Nobody has to label anything: a candidate that overlaps a strict span of
-    its kind is a positive, any other a negative. The features leave out what
-    only strict formats have (the plus sign, the unbroken address), so that
-    the trees can recognise the same data in looser writing. A fifth of the
-    documents is kept aside to set the threshold of each kind to ``precision``.
+    A fifth of all documents, however many there are, is kept out of training
+    and sets the threshold of each kind to ``precision``.
     """
-    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", F.col(text).alias("text"))
-    rows = rows.filter(F.col("text").rlike(LOOSE_HINT))
-    rows = rows.select("doc_id", candidates(F.col("text")).alias("found"), all_strict(F.col("text")).alias("strict"))
-    label = F.exists("strict", lambda s: (s["kind"] == F.col("x.kind")) & overlaps(s, F.col("x")))
-    rows = rows.select("doc_id", "strict", F.explode("found").alias("x"))
-    table = rows.select("doc_id", "x.*", label.cast("double").alias("label"),
-                        (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0).alias("aside"))
-    data = np.array([tuple(r) for r in table.select(*FEATURES, "label", "aside", "doc_id", "start").collect()], float)
-    data = data.reshape(-1, len(FEATURES) + 4)
-    data = data[np.lexsort((data[:, -1], data[:, 0], data[:, -2]))]
-    x, y, aside = data[:, :len(FEATURES)], data[:, len(FEATURES)], data[:, len(FEATURES) + 1] > 0
-    trees = boosting.train(x[~aside], y[~aside], trees=20, depth=3, rate=0.4)
-    scores = trees.scores(x)
-    return Detector(trees, {kind: calibrated(scores[aside & (x[:, 0] == k)], y[aside & (x[:, 0] == k)], precision)
-                            for k, kind in enumerate(KINDS)})
+    aside = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0
+    chosen = docs.filter(~aside).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
+    table = examples(docs.join(F.broadcast(chosen), "doc_id"), text)
+    data = np.array([tuple(r) for r in table.select(*FEATURES, "label").collect()], float).reshape(-1, len(FEATURES) + 1)
+    data = data[np.lexsort(data.T)]
+    trees = boosting.train(data[:, :-1], data[:, -1], trees=20, depth=3, rate=0.4)
+    # Log-odds in steps of a hundredth, so that the counts stay few.
+    margin = F.floor(trees.margin_column([F.col(name) for name in FEATURES]) * 100) / 100
+    counts = examples(docs.filter(aside), text).groupBy("kind", margin.alias("margin")).agg(
+        F.sum("label").alias("right"), F.count("*").alias("count"))
+    held = np.array([tuple(r) for r in counts.collect()], float).reshape(-1, 4)
+    return Detector(trees, {kind: calibrated(*held[held[:, 0] == k, 1:].T, precision) for k, kind in enumerate(KINDS)})
 
 
 def find(docs: DataFrame, detector: Detector, text: str = "text") -> DataFrame:
@@ -189,7 +237,7 @@ def find(docs: DataFrame, detector: Detector, text: str = "text") -> DataFrame:
     content = F.coalesce(F.col(text), F.lit(""))
     strict = F.when(content.rlike(LOOSE_HINT), all_strict(content)).otherwise(all_strict(F.lit("")))
     found = F.when(content.rlike(LOOSE_HINT), candidates(content)).otherwise(candidates(F.lit("")))
-    least = F.array(*[F.lit(float(log_odds(detector.thresholds[kind]))) for kind in KINDS])
+    least = F.array(*[F.lit(detector.thresholds[kind]) for kind in KINDS])
     rows = packed(docs, strict.alias("strict_spans"), found.alias("candidates"))
     rows = rows.withColumn("candidates", F.filter("candidates", lambda x: ~F.exists(
         "strict_spans", lambda s: overlaps(s, x))))
@@ -208,11 +256,6 @@ def find(docs: DataFrame, detector: Detector, text: str = "text") -> DataFrame:
     return rows.select(*kept, "strict_spans", F.array_sort(F.concat("strict_spans", added)).alias("spans"))
 
 
-def log_odds(probability: float) -> float:
-    """The log-odds of a threshold; one above 1 is never reached."""
-    return float(np.log(probability / (1 - probability))) if probability < 1 else float("inf")
-
-
 def redact(docs: DataFrame, detector: Detector, text: str = "text") -> DataFrame:
     """Replace every found span by its kind in brackets, such as ``[EMAIL]``.
 
