@@ -17,14 +17,14 @@ SAME_PARENT = 0.3    # more of it, by the share of ancestors that both blocks ha
 def content_cost(block: Block) -> float:
     """Log-odds that a block belongs to the article: a linear classifier over its traits.
 
-    Standing in page furniture outweighs all else; standing in an article
-    element comes next; then long sentences speak for a block and links
-    against it.
+    Standing in page furniture weighs most, though a very long text in an
+    article outweighs it; standing in an article element comes next; then long
+    sentences speak for a block and links against it.
     """
     words = block.text.count(" ") + 1
     score = -1.6 + 0.9 * log1p(words) - 4.0 * min(1.0, block.linked / len(block.text))
     score += 0.5 * (block.text[-1] in ".!?:\"'") + 0.5 * block.heading
-    return score + 5.0 * block.in_article - 14.0 * block.in_frame
+    return score + 5.0 * block.in_article - 9.0 * block.in_frame
 
 
 def edges(found: list[Block]) -> list[tuple[int, int, float]]:

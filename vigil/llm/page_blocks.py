@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -21,12 +22,17 @@ SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "t
             "th": {"td", "th"}, "option": {"option"}}
 HOLDERS = {"div", "section", "article", "main", "body", "ul", "ol", "dl", "table", "td", "th", "blockquote", "aside",
            "nav", "header", "footer", "form", "li", "dd"}
-FRAME = {"nav", "aside", "footer", "form", "dialog", "menu", "button"}
-FRAME_WORDS = {"ad", "ads", "adv", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
-               "comments", "consent", "cookie", "cookies", "disqus", "footer", "gdpr", "header", "login", "masthead",
-               "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pager", "pagination", "popup",
-               "promo", "related", "respond", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
-               "subscribe", "toolbar", "widget", "complementary", "contentinfo", "search"}
+FRAME = {"nav", "aside", "footer", "dialog", "menu", "button"}
+#: Whole names in class, id or role that mark page furniture; "has-sidebar" or "no-comments" say nothing about an element.
+FRAME_NAMES = set(
+    "ad ads adv advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
+    "gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
+    "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget complementary contentinfo search "
+    "ad-banner ad-container ad-slot ad-wrapper comment-form comment-list comments-area cookie-banner cookie-bar "
+    "cookie-consent cookie-notice disqus-thread footer-menu login-form main-menu main-nav main-navigation nav-bar "
+    "nav-menu newsletter-signup page-footer post-navigation related-articles related-posts search-form share-buttons "
+    "side-bar sidebar-left sidebar-right site-footer site-header site-navigation social-links social-share top-bar "
+    "widget-area".split())
 
 
 @dataclass
@@ -52,19 +58,41 @@ class Open:
     frame: bool
     link: bool
     heading: bool = field(default=False)
+    marks: tuple[int, ...] = ()     # marked elements around it, itself included
 
 
-def is_frame(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether an element starts page furniture, and whether it is hidden."""
+def is_frame(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool, bool]:
+    """Whether an element is page furniture by its tag, whether it is marked as such, and whether it is hidden.
+
+    The header of an article belongs to the article.
+    """
     frame = tag in FRAME or tag == "header" and not in_article
-    hidden = False
+    marked, hidden = tag == "form", False
     for name, value in ATTRIBUTES.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
             hidden = True
         elif name != "style" and tag not in ("html", "body", "article", "main"):
-            frame = frame or not FRAME_WORDS.isdisjoint(re.split(r"[^a-z]+", value))
-    return frame, hidden
+            names = FRAME_NAMES.intersection(value.replace("_", "-").split())
+            marked = marked or bool(names - {"header"} if in_article else names)
+    return frame, marked, hidden
+
+
+def wrappers(found: list[Block], marks: list[tuple[int, ...]], hearts: dict[int, tuple[bool, tuple[int, ...]]]) -> set[int]:
+    """Marked elements around the page's content, whose mark therefore says nothing.
+
+    They hold the ``main`` element, else the ``article`` with the most text,
+    else more than half of the page's text. ``marks`` has the marked elements
+    around each block, ``hearts`` those around each main (True) or article.
+    """
+    held: Counter = Counter()
+    for block, around in zip(found, marks):
+        for number in {*around, *hearts.keys() & set(block.path)}:
+            held[number] += len(block.text)
+    if hearts:
+        return set(hearts[max(hearts, key=lambda number: (hearts[number][0], held[number]))][1])
+    total = sum(len(block.text) for block in found)
+    return {number for number, size in held.items() if 2 * size > total}
 
 
 def blocks(html: str) -> list[Block]:
@@ -74,6 +102,8 @@ def blocks(html: str) -> list[Block]:
     one space, a line break included.
     """
     found: list[Block] = []
+    marks: list[tuple[int, ...]] = []
+    hearts: dict[int, tuple[bool, tuple[int, ...]]] = {}
     stack = [Open("", 0, False, False, False, False)]
     parts: list[str] = []
     linked = number = at = 0
@@ -85,6 +115,7 @@ def blocks(html: str) -> list[Block]:
             top = stack[-1]
             path = tuple(o.number for o in stack if o.tag not in INLINE)
             found.append(Block(text, linked, path, top.article, top.frame, top.heading))
+            marks.append(top.marks)
         parts.clear()
         linked = 0
 
@@ -129,9 +160,15 @@ def blocks(html: str) -> list[Block]:
         top = stack[-1]
         number += 1
         article = top.article or tag in ("article", "main")
-        frame, hidden = is_frame(tag, match[3], top.article)
+        frame, marked, hidden = is_frame(tag, match[3], top.article)
+        if tag in ("article", "main"):
+            hearts[number] = tag == "main", top.marks
         stack.append(Open(tag, number, top.silent or hidden or tag in SILENT, article, top.frame or frame,
-                          top.link or tag == "a", top.heading or len(tag) == 2 and tag[0] == "h" and tag[1].isdigit()))
+                          top.link or tag == "a", top.heading or len(tag) == 2 and tag[0] == "h" and tag[1].isdigit(),
+                          (*top.marks, number) if marked else top.marks))
     text_until(len(html))
     flush()
+    spared = wrappers(found, marks, hearts) if any(marks) else set()
+    for block, around in zip(found, marks):
+        block.in_frame = block.in_frame or not spared.issuperset(around)
     return found
