@@ -93,6 +93,16 @@ def test_validation_problems_and_dedupe(spark):
     assert quality.dedupe_replayed_records(deduped).count() == 5
 
 
+def test_dedupe_merges_null_positions_at_any_size(spark, monkeypatch):
+    rows = [(None, b"a", topic, partition, offset, T0, 0)
+            for topic, partition, offset in [(None, 0, 1), ("syslogs", None, 1), ("syslogs", 0, None), ("syslogs", 0, 1)]
+            for _ in range(2)]
+    env = spark.createDataFrame(rows + [(None, b"a", None, None, None, T0, 0)], TOPIC_RECORD)
+    assert quality.dedupe_replayed_records(env).count() == 5
+    monkeypatch.setattr(quality, "BROADCAST_POSITIONS", 0)
+    assert quality.dedupe_replayed_records(env).count() == 5
+
+
 def _detected(spark, offsets):
     rows = [(None, b"Failed password from 1.2.3.4", "syslogs", 0, o, T0 + dt.timedelta(days=o % 3), 0)
             for o in offsets]

@@ -20,7 +20,7 @@ def dedupe_replayed_records(envelope: DataFrame) -> DataFrame:
     """One row per record position (topic, partition, offset).
 
     Replayed copies are byte-identical, so any copy is kept; identical payloads
-    at different positions all stay. The repeated positions are found from the
+    at different positions all stay. Nulls in a position equal each other. The repeated positions are found from the
     key columns alone. While they are few enough to broadcast, only their
     records are shuffled and all others stay where they are; a table with more
     repeats is deduplicated as a whole. Idempotent.
@@ -28,9 +28,10 @@ def dedupe_replayed_records(envelope: DataFrame) -> DataFrame:
     repeated = envelope.groupBy(*POSITION).count().filter("count > 1").select(*POSITION)
     if repeated.limit(BROADCAST_POSITIONS + 1).count() > BROADCAST_POSITIONS:
         return envelope.dropDuplicates(POSITION)
-    repeated = F.broadcast(repeated)
-    copies = envelope.join(repeated, POSITION, "left_semi").dropDuplicates(POSITION)
-    return envelope.join(repeated, POSITION, "left_anti").unionByName(copies).select(*envelope.columns)
+    repeated = F.broadcast(repeated.select(*[F.col(c).alias(f"repeated_{c}") for c in POSITION]))
+    same = [F.col(c).eqNullSafe(F.col(f"repeated_{c}")) for c in POSITION]
+    copies = envelope.join(repeated, same, "left_semi").dropDuplicates(POSITION)
+    return envelope.join(repeated, same, "left_anti").unionByName(copies)
 
 
 def validate_topic_records(envelope: DataFrame, topics=(LOG_TOPIC, CARD_TOPIC)) -> DataFrame:
