@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 FOLDS = 5
 
 
-def held_out(doc_id: Column) -> Column:
-    """True for the fifth of all ids that no classifier may learn from."""
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
+def held_out(doc_id: Column, folds: int = FOLDS, fold: int = 0) -> Column:
+    """True for the ids of one of ``folds`` parts, by default a fifth, that no classifier may learn from."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:

@@ -7,7 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import decontamination, extraction, mixing, pii, quality_cnn, quality_rules, simhash, toxicity, url_filter
+from vigil.llm import (
+    decontamination, extraction, language_id, mixing, pii, quality_cnn, quality_rules, simhash, toxicity, url_filter,
+    whitening,
+)
 from vigil.llm.labels import held_out
 from vigil.llm.storage import stored
 from vigil.sources.tables import table_path
@@ -100,5 +103,41 @@ def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extraction.extract(pages, keep_html=False)
 
 
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinates of every embedding on the 16 leading components, each of unit variance.
+
+    Entries are first rounded down to steps of 1/64, so that sums over any
+    number of vectors are exact. ``deviation`` is the squared distance from
+    the mean, times the square of the number ``n`` of distinct vectors; null
+    where it exceeds a long.
+    """
+    step = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    vectors = read(spark, tables_dir, "embeddings").filter(whitening.usable("embedding")).select("vec_id", step.alias("x"))
+    model = whitening.fit(vectors, "x", components=16)
+    n, sums = (model.count, model.sums.astype(int).tolist()) if model else (0, [])
+    apart = F.zip_with("x", F.array(*map(F.lit, sums)).cast("array<long>"),
+                       lambda x, s: (n * x - s).cast("decimal(19,0)"))
+    squares = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda a, d: (a + d * d).cast("decimal(38,0)"))
+    rows = whitening.whiten(vectors.withColumn("deviation", squares.try_cast("long")), model, "x")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(F.array(*map(F.lit, model.explained)), F.col("at") + 1).alias("explained") if model
+        else F.lit(None).cast("double").alias("explained"),
+        F.lit(model.identity_error if model else None).cast("double").alias("identity_error"),
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; ``held_out`` marks the third that the profiles may not learn from."""
+    docs = read(spark, tables_dir, "documents")
+    unseen = held_out(F.col("doc_id"), folds=3, fold=1)
+    found = language_id.identify(docs.select("doc_id", "text"), language_id.fit(docs.filter(~unseen)), keep_text=False)
+    return found.select("doc_id", unseen.alias("held_out"), "lang_pred", "score")
+
+
 def kind_is(kind: int) -> Callable[[Column], Column]:
     return lambda span: span["kind"] == kind
