@@ -29,7 +29,7 @@ BOX_WORDS = 50_000
 SAMPLE_WORDS = 200_000
 LEAF_POINTS = 8
 #: Pairs that are worked on at a time.
-BLOCK = 1 << 19
+BLOCK = 1 << 17
 
 
 def count_words(docs: DataFrame, text: str = "text", min_length: int = 7) -> DataFrame:
@@ -166,7 +166,9 @@ def near_pairs(short: np.ndarray, long: np.ndarray) -> Iterator[tuple[np.ndarray
     first = halves(short, width // 2, short.shape[1] - width // 2 + radius % 2)
     second = halves(long, width // 2, width - width // 2)
     kind = np.min_scalar_type(-width - 2)
-    (a, a_of), (b, b_of) = (np.unique(letter_counts(x).astype(kind), axis=0, return_inverse=True) for x in (short, long))
+    counts = [letter_counts(x).astype(kind) for x in (short, long)]
+    used = counts[0].any(axis=0) | counts[1].any(axis=0)
+    (a, a_of), (b, b_of) = (np.unique(x[:, used], axis=0, return_inverse=True) for x in counts)
     a_rows, b_rows = np.argsort(a_of, kind="stable"), np.argsort(b_of, kind="stable")
     a_size, b_size = np.bincount(a_of), np.bincount(b_of)
     a_start, b_start = np.cumsum(a_size) - a_size, np.cumsum(b_size) - b_size
