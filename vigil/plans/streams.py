@@ -15,7 +15,7 @@ from vigil.schemas import ALERT_COLUMNS, STORED_ALERT_COLUMNS
 from vigil.session import new_run_dir
 from vigil.sources import sinks, tables
 from vigil.sources.syslog import syslog_to_envelope
-from vigil.streaming import live
+from vigil.streaming import incidents, live
 from vigil.streaming.detection import run_detection
 
 WATERMARK = "10 minutes"
@@ -128,6 +128,11 @@ def attack_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _appended(spark, sess, "attack-sessions")
 
 
+def incident_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live incident log: one incident per address and attack wave, opened, escalated and closed once."""
+    return _appended(spark, incidents.incident_events(_stream(spark, tables_dir, "alert_store")), "incidents")
+
+
 def ingest_syslog_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live collector: lines reshaped into log records and appended to a topic store."""
     run = new_run_dir(spark, "syslog-ingest")
