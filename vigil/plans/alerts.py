@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigil.operators import correlate, geo, investigate, reports, sessions
+from vigil.operators import chains, correlate, geo, investigate, reports, sessions
 from vigil.sources import tables
 
 UTC = dt.timezone.utc
@@ -169,3 +169,8 @@ def impossible_travel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def logins_after_brute_force(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Successful SSH logins from addresses that had just failed repeatedly."""
     return investigate.logins_after_brute_force(tables.topic_records(spark, tables_dir))
+
+
+def attack_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses that first scan, then try SQL injection, then fail at logins, all within a day."""
+    return chains.attack_chains(_alerts(spark, tables_dir))

@@ -7,11 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators import detect, missed, reports
+from vigil.operators import detect, missed, reports, templates
 from vigil.sources import tables
 
 # Records before this time teach the ranking of missed attacks; later ones are ranked.
 RANKING_SPLIT = dt.datetime(2024, 3, 22, tzinfo=dt.timezone.utc)
+# Log templates first seen from this time on count as new.
+NEW_SINCE = dt.datetime(2024, 3, 25, tzinfo=dt.timezone.utc)
 
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,3 +112,8 @@ def encoded_attacks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def missed_attack_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Later log records scored by how much they look like earlier attacks, for review."""
     return missed.rank_missed_attacks(tables.topic_records(spark, tables_dir), RANKING_SPLIT)
+
+
+def log_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message patterns of the log feed; ``is_new`` marks those first seen in the last week."""
+    return templates.log_templates(tables.topic_records(spark, tables_dir), NEW_SINCE)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC time, adaptive execution with skew handling,
 # RocksDB for streaming state; the web UI stays off unless a caller turns it on.
@@ -74,3 +74,11 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/vigil-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(table: DataFrame) -> DataFrame:
+    """Compute ``table`` once, keep it in the shared folder and go on from there."""
+    spark = table.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/vigil-checkpoints")
+    return table.checkpoint(eager=True)
