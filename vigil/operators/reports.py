@@ -105,13 +105,13 @@ def processing_latency(alerts: DataFrame, processed_at: str = "ingested_at", buc
                 .agg(F.count(F.lit(1)).alias("alert_count"), F.avg("lat").alias("avg_ms"),
                      F.percentile_approx("lat", F.array(F.lit(0.95), F.lit(0.94)), F.lit(accuracy)).alias("_q"),
                      F.max("lat").alias("max_ms"))
-                .select("window_start", "alert_count", "avg_ms", _nearest_p95().alias("p95_ms"), "max_ms"))
+                .select("window_start", "alert_count", "avg_ms", nearest_p95().alias("p95_ms"), "max_ms"))
     return exact_quantile_by_group(rows, ["window_start"], "lat", 0.95).select(
         "window_start", F.col("_n").alias("alert_count"), F.col("_avg").alias("avg_ms"),
         F.col("_q").alias("p95_ms"), F.col("_max").alias("max_ms"))
 
 
-def _nearest_p95() -> Column:
+def nearest_p95() -> Column:
     """Of the sketch's values at 0.95 and 0.94, the one whose rank is nearer to ``0.95 (n - 1)``.
 
     The sketch returns the value of rank ``ceil(q n) - 1``, which for 0.95 lies up to one rank too high.

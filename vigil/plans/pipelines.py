@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigil.operators import detect, geo, quality
+from vigil.operators import detect, geo, quality, rollups
 from vigil.schemas import ALERT_COLUMNS
 from vigil.session import new_run_dir
 from vigil.sources import sinks, tables
@@ -20,6 +20,7 @@ from vigil.sources.syslog import syslog_to_envelope as reshape_lines
 
 BACKFILL_FIRST_DAY = dt.date(2024, 3, 10)
 BACKFILL_LAST_DAY = dt.date(2024, 3, 12)
+ROLLUP_SPLIT = dt.datetime(2024, 3, 20, tzinfo=dt.timezone.utc)
 POSITION = ["topic", "partition", "offset"]
 
 
@@ -122,3 +123,14 @@ def backfill_alert_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = f"{new_run_dir(spark, 'alert-backfill')}/alerts"
     sinks.overwrite_alert_days(alerts, table, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
     return sinks.read_alerts(spark, table, with_date=True)
+
+
+def sketch_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts, distinct and busiest addresses and delays of every seven days, from stored hourly summaries.
+
+    The summaries are written in two batches, as a daily run would add to them.
+    """
+    alerts, path = tables.alert_store(spark, tables_dir), new_run_dir(spark, "rollups")
+    rollups.add_hours(alerts.filter(F.col("alert_time") < ROLLUP_SPLIT), path)
+    rollups.add_hours(alerts.filter(F.col("alert_time") >= ROLLUP_SPLIT), path)
+    return rollups.trailing_days(rollups.read_hours(spark, path), days=7)
