@@ -73,6 +73,20 @@ def test_card_fields(envelope):
     assert trailing.user == "unknown"
 
 
+@pytest.mark.parametrize("member, text", [
+    *[(digits, digits) for digits in ("9" * 18, "9" * 19, "1234567890" * 2, "-" + "9" * 20, "7" * 38, "8" * 42)],
+    ("1.50", "1.5"), ("2.0", "2.0"), ("1e5", "100000.0"), ("true", None), ("null", None), ("[1, 2]", None), ('{"a": 1}', None),
+    ('"true"', "true"), ('"false"', "false"), ('"[1, 2]"', "[1, 2]"), ('"{"', "{"), ('""', ""), ('"007"', "007"),
+])
+def test_text_members_keep_every_digit(spark, member, text):
+    """Long numbers stay apart, texts that look like other JSON values stay texts."""
+    payload = f'{{"transaction_id": {member}, "amount": 12, "user": {member}, "geoip": {{"location": {member}}}}}'
+    table = spark.createDataFrame([(None, payload.encode(), "fraud_alerts", 0, 1, T0, 0)], TOPIC_RECORD)
+    alert = detect.detect_alerts(table).first()
+    assert (alert.transaction.id, alert.geoip.location, alert.transaction.amount) == (text, text, 12.0)
+    assert alert.user == (text if text is not None else "unknown")
+
+
 def test_detect_alerts_keeps_only_alerts(envelope):
     alerts = detect.detect_alerts(envelope).collect()
     expected = [c for c in CASES if c[2] not in (None, "NORMAL_TRAFFIC")]
