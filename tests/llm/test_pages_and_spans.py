@@ -99,6 +99,21 @@ def test_archive_records_round_trip(spark):
         assert fields["WARC-Block-Digest"] == warc.digest(block)
 
 
+def test_archive_records_follow_the_content_type(spark):
+    """The responses are made up for the test."""
+    code = b"if a<b and c>d then"
+    rows = [("text/plain; charset=latin-1", code + b" \xe9"), ("image/png", b"\x89PNG<p>"), ("TEXT/HTML", b"<p>a<br>b"), (None, code),
+            (None, b"\0<p>"), (None, b"<html>x"), ("text/html\r\nContent-Encoding: gzip", b"\x1f\x8b"), ("application/json", b'{"a": 1}')]
+    responses = spark.createDataFrame([
+        (str(k), None, None, f"HTTP/1.1 200 OK\r\n{f'content-type: {kind}' if kind else ''}", body, None)
+        for k, (kind, body) in enumerate(rows)],
+        "record_id string, target_uri string, date string, http_headers string, payload binary, payload_digest string")
+    made = warc.derive(responses).collect()
+    assert sorted(r.refers_to for r in made if r.record_type == "metadata") == [str(k) for k in range(len(rows))]
+    assert {r.refers_to: r.content for r in made if r.record_type == "conversion"} == {
+        "0": code.decode() + " é", "2": "a b", "3": code.decode(), "5": "x", "7": '{"a": 1}'}
+
+
 def luhn(text):
     digits = [int(c) for c in text if c.isdigit()][::-1]
     return sum(d if k % 2 == 0 else sum(divmod(2 * d, 10)) for k, d in enumerate(digits)) % 10 == 0

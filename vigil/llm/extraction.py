@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import deque
 from math import log1p
 
@@ -12,19 +13,24 @@ from vigil.llm.text import map_texts
 
 NEXT_TO = 0.3        # smoothness between neighbouring blocks
 SAME_PARENT = 0.3    # more of it, by the share of ancestors that both blocks have
+FURNITURE = -100.0   # more than all smoothness around a block
+#: How a copyright line starts.
+LEGAL = re.compile(r"(©|\(c\)|copyright (©|\(c\)|\d{4}))", re.I)
 
 
-def content_cost(block: Block) -> float:
+def content_cost(block: Block, with_article: bool) -> float:
     """Log-odds that a block belongs to the article: a linear classifier over its traits.
 
-    Standing in page furniture weighs most, though a very long text in an
-    article outweighs it; standing in an article element comes next; then long
-    sentences speak for a block and links against it.
+    Page furniture is never content. On a page with an article, standing in it
+    weighs most; on any other page, text is content unless something speaks
+    against it. Then long sentences speak for a block and links against it.
     """
+    if block.in_frame:
+        return FURNITURE
     words = block.text.count(" ") + 1
     score = -1.6 + 0.9 * log1p(words) - 4.0 * min(1.0, block.linked / len(block.text))
-    score += 0.5 * (block.text[-1] in ".!?:\"'") + 0.5 * block.heading
-    return score + 5.0 * block.in_article - 9.0 * block.in_frame
+    score += 0.5 * (block.text[-1] in ".!?:\"'") + 0.5 * block.heading - 4.0 * bool(LEGAL.match(block.text))
+    return score + (5.0 * block.in_article if with_article else 2.0)
 
 
 def edges(found: list[Block]) -> list[tuple[int, int, float]]:
@@ -32,14 +38,17 @@ def edges(found: list[Block]) -> list[tuple[int, int, float]]:
     made, last = [], {}
     for k, block in enumerate(found):
         if k:
-            before = found[k - 1].path
-            shared = next((n for n, (a, b) in enumerate(zip(before, block.path)) if a != b),
-                          min(len(before), len(block.path)))
-            made.append((k - 1, k, NEXT_TO + SAME_PARENT * shared / max(len(before), len(block.path))))
-        parent = block.path[:-1]
-        if last.get(parent, k - 1) != k - 1:
-            made.append((last[parent], k, SAME_PARENT))
-        last[parent] = k
+            a, b = found[k - 1].parent, block.parent
+            deepest = max(a.depth, b.depth)
+            while a is not b:
+                if a.depth >= b.depth:
+                    a = a.parent
+                else:
+                    b = b.parent
+            made.append((k - 1, k, NEXT_TO + SAME_PARENT * a.depth / max(1, deepest)))
+        if last.get(block.parent, k - 1) != k - 1:
+            made.append((last[block.parent], k, SAME_PARENT))
+        last[block.parent] = k
     return made
 
 
@@ -76,40 +85,60 @@ def minimum_cut(costs: list[float], links: list[tuple[int, int, float]]) -> list
 
 
 def flow(nodes: list[int], costs: list[float], around: list[dict[int, float]]) -> set[int]:
-    """Push a maximum flow along shortest paths; returns the nodes still reached from the content terminal."""
+    """Push a maximum flow; returns the nodes still reached from the content terminal.
+
+    Each round finds every node's distance from the content terminal and then
+    fills all shortest paths at once, so there are as many rounds as there are
+    lengths of paths, not as many as there are paths.
+    """
     left = {k: max(costs[k], 0.0) for k in nodes}
     right = {k: max(-costs[k], 0.0) for k in nodes}
     tiny = 1e-9
     while True:
-        came = {k: None for k in nodes if left[k] > tiny}
-        waiting, end = deque(came), None
+        distance = {k: 0 for k in nodes if left[k] > tiny}
+        waiting, reached = deque(distance), False
         while waiting:
             k = waiting.popleft()
-            if right[k] > tiny:
-                end = k
-                break
+            reached = reached or right[k] > tiny
             for other, capacity in around[k].items():
-                if capacity > tiny and other not in came:
-                    came[other] = k
+                if capacity > tiny and other not in distance:
+                    distance[other] = distance[k] + 1
                     waiting.append(other)
-        if end is None:
-            return set(came)
-        path = [end]
-        while came[path[-1]] is not None:
-            path.append(came[path[-1]])
-        steps = list(zip(path[1:], path))
-        amount = min([left[path[-1]], right[end], *(around[a][b] for a, b in steps)])
-        left[path[-1]] -= amount
-        right[end] -= amount
-        for a, b in steps:
-            around[a][b] -= amount
-            around[b][a] += amount
+        if not reached:
+            return set(distance)
+        open_edges = {k: list(around[k]) for k in distance}
+        for source in [k for k, far in distance.items() if far == 0]:
+            path = [source]
+            while path and left[source] > tiny:
+                k = path[-1]
+                if right[k] > tiny:
+                    steps = list(zip(path, path[1:]))
+                    amount = min([left[source], right[k], *(around[a][b] for a, b in steps)])
+                    left[source] -= amount
+                    right[k] -= amount
+                    for a, b in steps:
+                        around[a][b] -= amount
+                        around[b][a] += amount
+                    full = next((n for n, (a, b) in enumerate(steps) if around[a][b] <= tiny), len(steps))
+                    del path[full + 1:]
+                    continue
+                edges_left = open_edges[k]
+                while edges_left and not (around[k][edges_left[-1]] > tiny
+                                          and distance.get(edges_left[-1]) == distance[k] + 1):
+                    edges_left.pop()
+                if edges_left:
+                    path.append(edges_left[-1])
+                else:
+                    path.pop()
+                    if path:
+                        open_edges[path[-1]].pop()
 
 
 def main_text(html: str) -> str:
     """The article's blocks in page order, one per line; empty if the page has none."""
     found = blocks(html)
-    kept = minimum_cut([content_cost(b) for b in found], edges(found))
+    with_article = any(b.in_article for b in found)
+    kept = minimum_cut([content_cost(b, with_article) for b in found], edges(found))
     return "\n".join(b.text for b, keep in zip(found, kept) if keep)
 
 

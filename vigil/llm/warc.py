@@ -1,4 +1,4 @@
-"""WARC derivatives: a metadata and a plain-text conversion record for every archived response."""
+"""WARC derivatives: metadata and plain-text conversion records of archived responses."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from vigil.llm.markup import tags
 from vigil.llm.page_blocks import blocks
 from vigil.llm.text import slices
 
@@ -19,8 +20,11 @@ from vigil.llm.text import slices
 RESPONSE = ("record_id", "target_uri", "date", "http_headers", "payload", "payload_digest")
 RECORD = ("record_id string, record_type string, refers_to string, target_uri string, date string, "
           "content_type string, source_digest string, block_digest string, content_length long, content string")
-LINK = re.compile(r"""<a\s[^>]*?href\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.I | re.S)
+LINK = re.compile(r"""(?:^|\s)href\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++)""", re.I)
+HTML_TYPES = ("text/html", "application/xhtml+xml")
+#: Types beside text/* whose content is text, by their end.
+TEXT_TYPES = ("json", "xml", "javascript")
+LOOKS_LIKE_HTML = re.compile(rb"<(?:!doctype|html|head|body|title|meta|div|p|a|h1)[\s>]", re.I)
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
 
 
@@ -38,29 +42,63 @@ def decoded(payload: bytes, headers: str) -> str:
         return payload.decode("utf-8", "replace")
 
 
+def kind_of(lines: list[tuple[str, str]], payload: bytes) -> str:
+    """``html``, ``text`` or ``binary``, by the Content-Type header; without one, by the content.
+
+    Compressed content counts as binary.
+    """
+    header = {name.lower(): value.lower() for name, value in lines}
+    if header.get("content-encoding", "identity") not in ("", "identity"):
+        return "binary"
+    named = header.get("content-type", "").partition(";")[0].strip()
+    if not named:
+        return "binary" if b"\0" in payload else "html" if LOOKS_LIKE_HTML.search(payload) else "text"
+    if named in HTML_TYPES:
+        return "html"
+    return "text" if named.startswith("text/") or named.endswith(TEXT_TYPES) else "binary"
+
+
+def title_and_links(html: str) -> tuple[str | None, list[str]]:
+    """The text of the first title element and the targets of all links."""
+    title, links, opened = None, [], None
+    for tag in tags(html):
+        if tag.name == "title" and title is None:
+            if tag.closing and opened is not None:
+                title = " ".join(html[opened:tag.start].split())
+            elif not tag.closing:
+                opened = tag.end
+        elif tag.name == "a" and not tag.closing:
+            links += [url.strip("\"'") for url in LINK.findall(tag.attributes)[:1]]
+    return title, links
+
+
 def derived(response: dict) -> list[dict]:
-    """The two records made from one response."""
+    """The records made from one response: its metadata and, if it has text, that text."""
     headers, payload = response["http_headers"] or "", response["payload"] or b""
-    html = decoded(payload, headers)
-    lines = [line.partition(":") for line in headers.splitlines() if ":" in line]
-    title = TITLE.search(html)
+    lines = [(name.strip(), value.strip()) for name, colon, value in (
+        line.partition(":") for line in headers.splitlines()) if colon]
+    kind = kind_of(lines, payload)
+    content = "" if kind == "binary" else decoded(payload, headers)
+    title, links = title_and_links(content) if kind == "html" else (None, [])
     metadata = {
         "http-status-line": headers.splitlines()[0] if headers.strip() else None,
-        "http-headers": [[name.strip(), value.strip()] for name, _, value in lines],
+        "http-headers": lines,
         "payload-length": len(payload),
         "payload-digest": response["payload_digest"] or digest(payload),
-        "title": " ".join(title[1].split()) if title else None,
-        "links": [url.strip("\"'") for url in LINK.findall(html)],
+        "title": title,
+        "links": links,
     }
-    text = "\n".join(block.text for block in blocks(html))
+    wanted = [("metadata", "application/json", json.dumps(metadata, ensure_ascii=False))]
+    if kind != "binary":
+        text = "\n".join(block.text for block in blocks(content)) if kind == "html" else content
+        wanted.append(("conversion", "text/plain", text))
     made = []
-    for kind, content_type, content in (("metadata", "application/json", json.dumps(metadata, ensure_ascii=False)),
-                                        ("conversion", "text/plain", text)):
+    for record_type, content_type, text in wanted:
         source = response["record_id"] or f"{response['target_uri']} {response['date']} {metadata['payload-digest']}"
-        block = content.encode("utf-8", "replace")
+        block = text.encode("utf-8", "replace")
         made.append({
-            "record_id": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {source}')}>",
-            "record_type": kind,
+            "record_id": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{record_type} {source}')}>",
+            "record_type": record_type,
             "refers_to": response["record_id"],
             "target_uri": response["target_uri"],
             "date": response["date"],
@@ -74,10 +112,12 @@ def derived(response: dict) -> list[dict]:
 
 
 def derive(responses: DataFrame) -> DataFrame:
-    """Two records per response, ``metadata`` and ``conversion``, both referring to it.
+    """A ``metadata`` record per response and a ``conversion`` record for those with text, both referring to it.
 
     The metadata record holds the source's headers, digest, title and links
-    as JSON; the conversion record holds the visible text, one block per line.
+    as JSON. The conversion record holds the visible text of an HTML page, one
+    block per line, or any other text as it is. Images and other binary or
+    compressed content have no conversion record.
     Record ids derive from the source's id, so a rerun makes the same ones.
     A missing payload digest is computed. A response without id keeps a null
     ``refers_to``; null headers and payloads count as empty. Further columns
