@@ -86,12 +86,12 @@ def correlate_feed_streams(logs_alerts: DataFrame, card_alerts: DataFrame, withi
     return logs.join(cards, _pair_condition(logs, cards, span), "inner").select(*pair_columns(has_id))
 
 
-def campaign_edges(alerts: DataFrame) -> DataFrame:
-    """Card-fraud rows linking an address to a user: ``ip, user, alert_time, amount``."""
+def campaign_edges(alerts: DataFrame, *further: str) -> DataFrame:
+    """Card-fraud rows linking an address to a user: ``ip, user, alert_time, amount`` and ``further`` columns."""
     return alerts.filter(
         (F.col("attack_type") == CARDING_FRAUD) & has_address(F.col("source_ip"))
         & F.col("user").isNotNull() & (F.col("user") != "unknown")
-    ).select(F.col("source_ip").alias("ip"), "user", "alert_time", F.col("transaction.amount").alias("amount"))
+    ).select(F.col("source_ip").alias("ip"), "user", "alert_time", F.col("transaction.amount").alias("amount"), *further)
 
 
 def connected_users(edges: DataFrame) -> DataFrame:

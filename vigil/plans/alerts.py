@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigil.operators import chains, correlate, geo, investigate, reports, sessions
+from vigil.operators import chains, correlate, geo, investigate, reports, risk, sessions
 from vigil.sources import tables
 
 UTC = dt.timezone.utc
@@ -174,3 +174,8 @@ def logins_after_brute_force(spark: SparkSession, tables_dir: str) -> DataFrame:
 def attack_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses that first scan, then try SQL injection, then fail at logins, all within a day."""
     return chains.attack_chains(_alerts(spark, tables_dir))
+
+
+def account_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How close each card user is to known fraud, through shared addresses."""
+    return risk.account_risk(_alerts(spark, tables_dir))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators import detect, missed, reports, templates
+from vigil.operators import blocklist, detect, missed, reports, templates
 from vigil.sources import tables
 
 # Records before this time teach the ranking of missed attacks; later ones are ranked.
@@ -117,3 +117,9 @@ def missed_attack_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message patterns of the log feed; ``is_new`` marks those first seen in the last week."""
     return templates.log_templates(tables.topic_records(spark, tables_dir), NEW_SINCE)
+
+
+def block_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest network prefixes that cover every attacking address and no clean one."""
+    records = detect.feed_records(tables.topic_records(spark, tables_dir))
+    return blocklist.block_prefixes(detect.unify_events(detect.decode_envelope(records)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -117,16 +117,24 @@ def overwrite_alert_days(alerts: DataFrame, path: str, first_day: dt.date, last_
     but none among ``alerts`` ends up empty. A rerun gives the same table. The
     new rows are stored first, so detection runs once.
     """
-    spark = alerts.sparkSession
-    dated = with_event_date(alerts).filter(F.col("event_date").between(F.lit(first_day), F.lit(last_day)))
+    in_range = F.col("event_date").between(F.lit(first_day), F.lit(last_day))
+    replace_days(with_event_date(alerts).filter(in_range), path, in_range)
+
+
+def replace_days(dated: DataFrame, path: str, chosen: Column) -> None:
+    """Replace the days of an alert table for which ``chosen``, a condition on ``event_date``, holds.
+
+    All rows of ``dated`` are of such days. They may come from the table itself.
+    """
+    spark = dated.sparkSession
     staged = f"{new_run_dir(spark, 'alert-days')}/alerts"
     dated.write.parquet(staged)
     dated = spark.read.schema(dated.schema).parquet(staged)
     (dated.hint("rebalance", "event_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path))
-    table = read_alerts(spark, path, with_date=True).filter(F.col("event_date").between(F.lit(first_day), F.lit(last_day)))
+    table = read_alerts(spark, path, with_date=True).filter(chosen)
     emptied = table.select("event_date").distinct().join(dated.select("event_date").distinct(), "event_date", "left_anti")
-    for row in emptied.collect():  # at most one row per day in range
+    for row in emptied.collect():  # at most one row per replaced day
         dated.drop("event_date").limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/event_date={row[0]}")
 
 
