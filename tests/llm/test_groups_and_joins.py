@@ -156,6 +156,29 @@ def test_mix_comes_near_its_targets_and_repeats(spark, data_root):
     assert mixed.sort_values("doc_id").taken.tolist() == again.sort_values("doc_id").taken.tolist()
 
 
+def test_documents_are_taken_as_often_as_their_probability_says(spark):
+    """Five hundred sources with the same 60 documents are as many draws; the shares are computed by bisection."""
+    draws, sizes = 500, [2 ** (k % 8) + k % 3 for k in range(60)]
+    docs = spark.createDataFrame([(f"{s}-{k}", f"s{s:03d}", size) for s in range(draws) for k, size in enumerate(sizes)],
+                                 "doc_id string, source string, size long")
+    merits = [size.bit_length() for size in sizes]
+    for share in (0.6, 1.5):
+        low, high = 0.0, 2.0
+        for _ in range(60):
+            level = (low + high) / 2
+            low, high = (level, high) if sum(min(2, level * m) * s for m, s in zip(merits, sizes)) < share * sum(sizes) else (low, level)
+        want = [min(2, low * m) for m in merits]
+        mixed = mixing.apply_plan(docs, mixing.plan(docs, weights=(1,), share=share)).toPandas()
+        found = mixed.groupby(mixed.doc_id.str.split("-").str[1].astype(int)).copies.mean()
+        assert len({round(w % 1, 6) for w in want}) > 4
+        assert max(abs(found[k] - w) for k, w in enumerate(want)) < 0.09
+        assert all(set(mixed.copies[mixed["size"] == s]) <= {int(w), int(w) + 1} for s, w in zip(sizes, want))
+        taken = mixed.groupby("source").taken.sum()
+        assert (abs(taken - share * sum(sizes)) <= max(sizes)).all()
+        other = mixing.apply_plan(docs, mixing.plan(docs, weights=(1,), share=share, seed=1)).toPandas()
+        assert (other.sort_values("doc_id").copies.values != mixed.sort_values("doc_id").copies.values).any()
+
+
 def test_mix_of_empty_texts_and_an_empty_table(spark):
     docs = spark.createDataFrame([(1, "a", 0), (2, None, 5), (2, None, 5), (None, "b", 3)],
                                  "doc_id long, source string, size long")

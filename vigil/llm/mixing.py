@@ -50,20 +50,53 @@ def targets(sources: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
     return rows.withColumn("target", target).select("source", "source_size", "target")
 
 
+def merit(size: Column) -> Column:
+    """How much a document is preferred within its source: 1 for one word, 1 more each time its length doubles."""
+    return F.length(F.bin(F.greatest(size, F.lit(1)))).cast("double")
+
+
+def levels(docs: DataFrame, sources: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
+    """Add to each source the ``level`` at which its documents meet its target, and the words ``certain`` then.
+
+    A document expects ``level`` times its :func:`merit` copies, ``max_copies``
+    at most. There are few different merits, so the level is found from the
+    words of each: again a water level, where the preferred documents are full
+    first. ``certain`` counts the whole copies.
+    """
+    size = F.col("size")
+    classes = docs.groupBy(F.col("source").alias("in_source"), merit(size).alias("merit")).agg(F.sum(size).alias("words"))
+    rows = classes.join(sources, F.col("in_source").eqNullSafe(F.col("source"))).drop("in_source")
+    by_merit = Window.partitionBy("source").orderBy(F.desc("merit"))
+    filled = F.coalesce(F.sum(F.col("words") * max_copies).over(by_merit.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    waiting = F.sum(F.col("words") * F.col("merit")).over(by_merit.rowsBetween(0, Window.unboundedFollowing))
+    rows = rows.withColumn("level", F.try_divide(F.col("target") - filled, waiting))
+    has_room = F.col("level") * F.col("merit") < max_copies
+    found = F.coalesce(F.max_by("level", F.when(has_room, F.col("merit"))),
+                       F.when(F.col("target") > 0, float(max_copies)).otherwise(0.0))
+    per_merit = F.collect_list(F.struct("merit", "words"))  # as many as a text's length has binary digits
+    rows = rows.groupBy("source", "source_size", "target").agg(found.alias("level"), per_merit.alias("classes"))
+    certain = F.aggregate("classes", F.lit(0).cast("long"), lambda total, c: total + c["words"] * F.floor(
+        expected(F.col("level"), c["merit"], max_copies)))
+    return rows.select("source", "source_size", "target", "level", certain.alias("certain"))
+
+
+def expected(level: Column, preference: Column, max_copies: int | Column) -> Column:
+    return F.least(level * preference, F.lit(max_copies).cast("double"))
+
+
 def ranked(docs: DataFrame, plan: DataFrame, key: str) -> DataFrame:
     """Add each document's ``copies`` taken for certain and its Pareto ``rank`` for one more.
 
-    A document expects ``target / source_size`` copies. The whole part is
-    certain; the fraction is its inclusion probability. The rank is the odds
-    of a random number over the inclusion odds, mapped to [0, 1]; the random
-    number is a hash of ``key``, so reruns agree.
+    The whole part of the copies that a document expects is certain; the
+    fraction is its inclusion probability. The rank is the odds of a random
+    number over the inclusion odds, mapped to [0, 1]; the random number is a
+    hash of ``key``, so reruns agree.
     """
-    expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(SEED), key), 11) + 0.5) / float(1 << 53)
+    copies = expected(F.col("level"), merit(F.col("size")), F.col("max_copies"))
+    uniform = (F.shiftrightunsigned(F.xxhash64("seed", key), 11) + 0.5) / float(1 << 53)
     joined = docs.join(plan.withColumnRenamed("source", "plan_source"),
                        F.col("source").eqNullSafe(F.col("plan_source"))).drop("plan_source")
-    rows = joined.withColumns({"copies": F.floor(expected), "chance": expected - F.floor(expected),
-                               "uniform": uniform})
+    rows = joined.withColumns({"copies": F.floor(copies), "chance": copies - F.floor(copies), "uniform": uniform})
     odds = F.col("uniform") * (1 - F.col("chance"))
     against = (1 - F.col("uniform")) * F.col("chance")
     return rows.withColumn("rank", F.when(F.col("chance") > 0, odds / (odds + against))).drop("uniform", "chance")
@@ -78,7 +111,7 @@ def cuts(docs: DataFrame, plan: DataFrame, key: str) -> DataFrame:
     """
     rows = ranked(docs, plan, key).filter(F.col("rank").isNotNull())
     rows = rows.withColumns({"bucket": F.floor(F.col("rank") * BUCKETS),
-                             "missing": F.col("target") - F.col("copies") * F.col("source_size")})
+                             "missing": F.col("target") - F.col("certain")})
     up_to = Window.partitionBy("source").orderBy("bucket")
     sums = rows.groupBy("source", "missing", "bucket").agg(F.sum("size").alias("words"))
     sums = sums.withColumn("before", F.sum("words").over(up_to) - F.col("words"))
@@ -93,8 +126,7 @@ def cuts(docs: DataFrame, plan: DataFrame, key: str) -> DataFrame:
     found = near.groupBy(F.col("source").alias("cut_source")).agg(
         F.max(F.when(F.col("taken"), F.col("rank")).otherwise(edge)).alias("cut"))
     joined = plan.join(found, F.col("source").eqNullSafe(F.col("cut_source")), "left").drop("cut_source")
-    whole = F.col("target") > F.floor(F.try_divide("target", "source_size")) * F.col("source_size")
-    return joined.withColumn("cut", F.coalesce("cut", F.when(whole, F.lit(1.0)).otherwise(-1.0)))
+    return joined.withColumn("cut", F.coalesce("cut", F.when(F.col("target") > F.col("certain"), 1.0).otherwise(-1.0)))
 
 
 def per_source(table: DataFrame) -> DataFrame:
@@ -107,14 +139,17 @@ def per_source(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_SOURCES else table
 
 
-def plan(docs: DataFrame, key: str = "doc_id", **settings) -> DataFrame:
-    """Targets and cuts of all sources, from a table of ``key``, ``source`` and ``size``.
+def plan(docs: DataFrame, key: str = "doc_id", weights: tuple = WEIGHTS, share: float = SHARE,
+         max_copies: int = MAX_COPIES, seed: int = SEED) -> DataFrame:
+    """Targets, levels and cuts of all sources, from a table of ``key``, ``source`` and ``size``.
 
     ``docs`` is read several times: pass a stored table rather than one that
-    still has to count words. ``settings`` go to :func:`targets`.
+    still has to count words. Another ``seed`` draws another sample.
     """
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
-    return per_source(cuts(docs, per_source(targets(sizes, **settings)), key))
+    goals = levels(docs, targets(sizes, weights, share, max_copies), max_copies)
+    goals = goals.withColumns({"max_copies": F.lit(max_copies), "seed": F.lit(seed)})
+    return per_source(cuts(docs, per_source(goals), key))
 
 
 def apply_plan(docs: DataFrame, made: DataFrame, key: str = "doc_id") -> DataFrame:
