@@ -46,12 +46,17 @@ def tags(html: str) -> Iterator[Tag]:
                 return
         named = NAME.match(html, start)
         if named:
-            name = named[2].lower()
-            whole = ATTRIBUTES.match(html, named.end()) if quotes else None
-            quotes = whole is not None
-            at = whole.end() if whole else angle + 1
-            yield Tag(start, at, bool(named[1]), name, html[named.end():at - 1])
-            if name in RAW and not named[1] and name not in endless:
+            slash, name = named.groups()
+            name, after = name.lower(), named.end()
+            if after == angle:
+                at, attributes = angle + 1, ""
+            else:
+                whole = ATTRIBUTES.match(html, after) if quotes else None
+                quotes = whole is not None
+                at = whole.end() if whole else angle + 1
+                attributes = html[after:at - 1]
+            yield Tag(start, at, slash != "", name, attributes)
+            if name in RAW and not slash and name not in endless:
                 end = re.compile(f"</{name}", re.I).search(html, at)
                 if end:
                     at = end.start()
