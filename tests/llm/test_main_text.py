@@ -7,6 +7,7 @@ import time
 import pytest
 
 from vigil.llm.extraction import main_text
+from vigil.llm.markup import tags
 from vigil.llm.warc import title_and_links
 
 TEXT = "The river rose by two metres in the night, and the old bridge had to be closed until the morning."
@@ -62,7 +63,7 @@ def test_long_broken_pages_take_seconds(page):
     """These took minutes to hours when each tag looked through the rest of the page."""
     start = time.process_time()
     main_text(page)
-    title_and_links(page)
+    title_and_links(page, list(tags(page)))
     assert time.process_time() - start < 15
 
 

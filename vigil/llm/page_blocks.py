@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from math import inf
 
-from vigil.llm.markup import plain, tags
+from vigil.llm.markup import Tag, plain, tags
 
 TRAITS = re.compile(r"""(?:^|\s)(class|id|role|hidden|style)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++))?""", re.I)
 #: Elements whose content is never shown as text.
@@ -171,13 +172,13 @@ class Page:
         return self.found
 
 
-def blocks(html: str) -> list[Block]:
+def blocks(html: str, found: Iterable[Tag] | None = None) -> list[Block]:
     """All visible blocks of a page in order; broken markup never fails.
 
     Character references are decoded and white space inside a block becomes
     one space, a line break included. A silent element other than a script or
     style sheet that never ends is taken as empty. Time and memory grow with the length of
-    the page, whatever its tags are.
+    the page, whatever its tags are. ``found`` saves looking for the tags again.
     """
     page = Page()
     parts: list[str] = []
@@ -203,7 +204,7 @@ def blocks(html: str) -> list[Block]:
             last[tag] = max((m.start() for m in re.finditer(f"</{tag}", html, re.I)), default=-1)
         return last[tag] >= after
 
-    for start, end, closing, tag, attributes in tags(html):
+    for start, end, closing, tag, attributes in found or tags(html):
         text_until(start)
         at = end
         if not tag:

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vigil.llm.markup import tags
+from vigil.llm.markup import Tag, tags
 from vigil.llm.page_blocks import blocks
 from vigil.llm.text import slices
 
@@ -58,10 +58,10 @@ def kind_of(lines: list[tuple[str, str]], payload: bytes) -> str:
     return "text" if named.startswith("text/") or named.endswith(TEXT_TYPES) else "binary"
 
 
-def title_and_links(html: str) -> tuple[str | None, list[str]]:
+def title_and_links(html: str, found: list[Tag]) -> tuple[str | None, list[str]]:
     """The text of the first title element and the targets of all links."""
     title, links, opened = None, [], None
-    for tag in tags(html):
+    for tag in found:
         if tag.name == "title" and title is None:
             if tag.closing and opened is not None:
                 title = " ".join(html[opened:tag.start].split())
@@ -79,7 +79,8 @@ def derived(response: dict) -> list[dict]:
         line.partition(":") for line in headers.splitlines()) if colon]
     kind = kind_of(lines, payload)
     content = "" if kind == "binary" else decoded(payload, headers)
-    title, links = title_and_links(content) if kind == "html" else (None, [])
+    found = list(tags(content)) if kind == "html" else []
+    title, links = title_and_links(content, found)
     metadata = {
         "http-status-line": headers.splitlines()[0] if headers.strip() else None,
         "http-headers": lines,
@@ -90,7 +91,7 @@ def derived(response: dict) -> list[dict]:
     }
     wanted = [("metadata", "application/json", json.dumps(metadata, ensure_ascii=False))]
     if kind != "binary":
-        text = "\n".join(block.text for block in blocks(content)) if kind == "html" else content
+        text = "\n".join(block.text for block in blocks(content, found)) if kind == "html" else content
         wanted.append(("conversion", "text/plain", text))
     made = []
     for record_type, content_type, text in wanted:
