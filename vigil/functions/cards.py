@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.functions.binding import let
-from vigil.schemas import CARD_DOCUMENT, CARD_TEXTS
+from vigil.schemas import CARD_DOCUMENT
 
 # Strict JSON: no single quotes, no bare NaN/Infinity, no comments.
 JSON_OPTIONS = {
@@ -56,11 +56,17 @@ def is_number(member: Column) -> Column:
     return let(json_type(member), _names_number)
 
 
-def text_of(member: Column) -> Column:
-    """A text member: strings as they are, numbers in canonical form; anything else is null."""
+def text_of(member: Column, payload: Column | None = None, path: str = "$") -> Column:
+    """A text member: strings as they are, numbers in canonical form; anything else is null.
+
+    A whole number too long for 64 bits takes its digits from ``path`` in the
+    ``payload``, if that is given.
+    """
+    written = F.lit(None).cast("string") if payload is None else F.get_json_object(payload, path)
     return let(json_type(member), lambda kind: F.when(
         kind.isin("STRING", *_INTEGERS), F.try_variant_get(member, "$", "string")).when(
-        _names_number(kind), F.try_variant_get(member, "$", "double").cast("string")))
+        _names_number(kind), F.when(written.rlike(r"^-?[0-9]+$"), written).otherwise(
+            F.try_variant_get(member, "$", "double").cast("string"))))
 
 
 def number_of(member: Column) -> Column:
@@ -71,19 +77,10 @@ def number_of(member: Column) -> Column:
 def parse_card(payload: Column) -> Column:
     """Card struct parsed from a payload; null unless it is one complete object.
 
-    Never fails: a wrongly typed member nulls only itself. Texts are parsed as
-    such, which keeps every digit of a long number. Only where a text looks
-    like a truth value, list or object is the payload parsed again, to see
-    whether it was quoted.
+    Never fails: a wrongly typed member nulls only itself.
     """
-    def text(value: Column, *path: str) -> Column:
-        typed = card_document(payload)
-        for name in path:
-            value, typed = value[name], typed[name]
-        doubtful = value.isin("true", "false") | value.startswith("{") | value.startswith("[")
-        return F.when(~doubtful | (json_type(typed) == "STRING"), value).alias(path[-1])
-
     texts = ("currency", "country", "city", "ip", "user", "status")
-    return let(one_object(payload, CARD_TEXTS), lambda d: F.when(d.isNotNull(), F.struct(
-        text(d, "transaction_id"), number_of(d["amount"]).alias("amount"), *[text(d, name) for name in texts],
-        F.struct(text(d, "geoip", "location")).alias("geoip"))))
+    return let(card_document(payload), lambda d: F.when(d.isNotNull(), F.struct(
+        text_of(d["transaction_id"], payload, "$.transaction_id").alias("transaction_id"), number_of(d["amount"]).alias("amount"),
+        *[text_of(d[name], payload, f"$.{name}").alias(name) for name in texts],
+        F.struct(text_of(d["geoip"]["location"], payload, "$.geoip.location").alias("location")).alias("geoip"))))

@@ -48,16 +48,12 @@ TRANSACTION = T.StructType([
 ])
 
 # Card record carried as JSON on the fraud topic; extra members are ignored.
-# Members are read with their JSON type, or all but the amount as texts.
-def _card(text: T.DataType) -> T.StructType:
-    names = ("transaction_id", "currency", "country", "city", "ip", "user", "status")
-    return T.StructType([
-        *[T.StructField(name, text) for name in names], T.StructField("amount", T.VariantType()),
-        T.StructField("geoip", T.StructType([T.StructField("location", text)]))])
-
-
-CARD_DOCUMENT = _card(T.VariantType())
-CARD_TEXTS = _card(T.StringType())
+# Members are read with their JSON type.
+CARD_DOCUMENT = T.StructType([
+    *[T.StructField(name, T.VariantType()) for name in (
+        "transaction_id", "amount", "currency", "country", "city", "ip", "user", "status")],
+    T.StructField("geoip", T.StructType([T.StructField("location", T.VariantType())])),
+])
 
 # The alert schema produced by detection, in column order.
 ALERT_COLUMNS = ["alert_time", "attack_type", "source_ip", "user", "geoip", "transaction", "raw_message"]
