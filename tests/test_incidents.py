@@ -7,7 +7,9 @@ import random
 import tempfile
 from itertools import groupby
 
+from vigil.plans import streams
 from vigil.schemas import STORED_ALERT
+from vigil.session import STATE_STORE
 from vigil.sources import tables
 from vigil.streaming import incidents, live
 
@@ -70,3 +72,20 @@ def test_events_appear_once_across_batches_and_restarts(spark):
     want = plain_events(rows)
     assert 0 < so_far < len(want)
     assert len(found) == len(set(found)) and set(found) == want
+
+
+def test_runs_in_a_session_with_the_default_state_store(spark):
+    folder, before = tempfile.mkdtemp(prefix="stream-test-"), spark.conf.get(STATE_STORE)
+    rows = [stored(k, T0 + dt.timedelta(minutes=at), ip, kind) for k, (at, ip, kind) in enumerate([
+        (0, "5.5.5.5", "XSS_ATTACK"), (10, "5.5.5.5", "SCANNER_TOOL"), (50, "5.5.5.5", "XSS_ATTACK"),
+        (5, "6.6.6.6", "XSS_ATTACK"), (5, "6.6.6.6", "XSS_ATTACK"), (600, "", "XSS_ATTACK"), (600, "7.7.7.7", "XSS_ATTACK")])]
+    spark.createDataFrame(rows, STORED_ALERT).write.parquet(f"{folder}/alert_store.parquet")
+    spark.conf.unset(STATE_STORE)
+    default = spark.conf.get(STATE_STORE)
+    try:
+        found = [tuple(r) for r in streams.incident_stream(spark, folder).collect()]
+        assert spark.conf.get(STATE_STORE) == default != before
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    found = [(ip, a.astimezone(dt.timezone.utc), e, b.astimezone(dt.timezone.utc), n) for ip, a, e, b, n in found]
+    assert sorted(found) == sorted(e for e in plain_events(rows) if e[0] != "7.7.7.7")

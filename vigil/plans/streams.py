@@ -40,9 +40,9 @@ def _snapshot(spark, aggregated, name, mode="complete", keys=None, finish=None)
     return latest
 
 
-def _appended(spark, df, name, partition_by=None) -> DataFrame:
+def _appended(spark, df, name, start=live.start_append_query) -> DataFrame:
     run = new_run_dir(spark, name)
-    _run(live.start_append_query(df, f"{run}/table", f"{run}/checkpoint", partition_by=partition_by))
+    _run(start(df, f"{run}/table", f"{run}/checkpoint"))
     return spark.read.schema(df.schema).parquet(f"{run}/table")
 
 
@@ -130,7 +130,8 @@ def attack_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incident_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live incident log: one incident per address and attack wave, opened, escalated and closed once."""
-    return _appended(spark, incidents.incident_events(_stream(spark, tables_dir, "alert_store")), "incidents")
+    events = incidents.incident_events(_stream(spark, tables_dir, "alert_store"))
+    return _appended(spark, events, "incidents", start=incidents.start_incident_log)
 
 
 def ingest_syslog_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

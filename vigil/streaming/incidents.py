@@ -12,10 +12,12 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from vigil.functions.network import has_address
 from vigil.functions.time import duration_micros
+from vigil.session import ROCKSDB, STATE_STORE
+from vigil.streaming import live
 
 EVENTS = "source_ip string, opened_at long, event string, event_time long, alert_count long"
 OPENED, ESCALATED, CLOSED = "OPENED", "ESCALATED", "CLOSED"
@@ -82,6 +84,8 @@ def incident_events(alerts: DataFrame, gap: str = "30 minutes", watermark: str =
     ``alert_count`` counts its alerts up to the event, copies included. An
     event appears once the watermark has passed its time. Rows without an
     address, and rows behind the watermark when they are read, are left out.
+    Start the stream with :func:`start_incident_log`, or in a session whose
+    streaming state is in RocksDB.
     """
     counted = alerts.filter(has_address(F.col("source_ip"))).withWatermark("alert_time", watermark).groupBy(
         "source_ip", "alert_time").agg(F.count(F.lit(1)).alias("alerts"), F.min("attack_type").alias("first_type"),
@@ -89,3 +93,19 @@ def incident_events(alerts: DataFrame, gap: str = "30 minutes", watermark: str =
     rows = counted.select("source_ip", F.unix_micros("alert_time").alias("at"), "alerts", "first_type", "last_type")
     events = rows.groupBy("source_ip").transformWithState(IncidentLog(duration_micros(gap)), EVENTS, "Append", "EventTime")
     return events.withColumns({"opened_at": F.timestamp_micros("opened_at"), "event_time": F.timestamp_micros("event_time")})
+
+
+def start_incident_log(events: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the stream of :func:`incident_events` to Parquet files at ``path``.
+
+    Only RocksDB can hold an incident together with its timer, so this query
+    keeps its state there, whatever the session is set to. A query takes its
+    settings when it starts; the session gets its own back at once.
+    """
+    conf = events.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return live.start_append_query(events, path, checkpoint, trigger)
+    finally:
+        conf.set(STATE_STORE, before)
