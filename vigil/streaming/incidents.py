@@ -9,6 +9,7 @@ a few numbers for each open incident.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -39,17 +40,17 @@ class IncidentLog(StatefulProcessor):
         now = self.incident.get()
         if now:
             self.handle.deleteTimer(self.expiry(now[1]))
-        for row in sorted(rows, key=lambda r: r.at):
-            if now and row.at > now[1] + self.gap:
+        for _, at, alerts, first_type, last_type in sorted(rows, key=itemgetter(1)):
+            if now and at > now[1] + self.gap:
                 yield self.event(key, now, CLOSED, now[1] + self.gap)
                 now = None
-            opened_at, _, count, attack_type, escalated = now or (row.at, row.at, 0, row.first_type, False)
-            varied = escalated or not row.first_type == row.last_type == attack_type
-            new, now = not now, (opened_at, row.at, count + row.alerts, attack_type, varied)
+            opened_at, _, count, attack_type, escalated = now or (at, at, 0, first_type, False)
+            varied = escalated or not first_type == last_type == attack_type
+            new, now = not now, (opened_at, at, count + alerts, attack_type, varied)
             if new:
-                yield self.event(key, now, OPENED, row.at)
+                yield self.event(key, now, OPENED, at)
             if varied and not escalated:
-                yield self.event(key, now, ESCALATED, row.at)
+                yield self.event(key, now, ESCALATED, at)
         if self.expiry(now[1]) <= timerValues.getCurrentWatermarkInMs():
             yield self.event(key, now, CLOSED, now[1] + self.gap)
             self.incident.clear()
