@@ -7,6 +7,9 @@ import random
 import tempfile
 from itertools import groupby
 
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
 from vigil.plans import streams
 from vigil.schemas import STORED_ALERT
 from vigil.session import STATE_STORE
@@ -89,3 +92,27 @@ def test_runs_in_a_session_with_the_default_state_store(spark):
         spark.conf.set(STATE_STORE, before)
     found = [(ip, a.astimezone(dt.timezone.utc), e, b.astimezone(dt.timezone.utc), n) for ip, a, e, b, n in found]
     assert sorted(found) == sorted(e for e in plain_events(rows) if e[0] != "7.7.7.7")
+
+
+def test_alerts_of_one_time_count_together_and_without_sorting(spark):
+    folder = tempfile.mkdtemp(prefix="stream-test-")
+    minute = dt.timedelta(minutes=1)
+    rows = [stored(k, T0 + at * minute, ip, kind) for k, (at, ip, kind) in enumerate([
+        (0, "5.5.5.5", "XSS_ATTACK"), (0, "5.5.5.5", "SCANNER_TOOL"), (0, "5.5.5.5", "XSS_ATTACK"),
+        (0, "6.6.6.6", None), (0, "6.6.6.6", "XSS_ATTACK"), (1, "6.6.6.6", "XSS_ATTACK"),
+        (0, "7.7.7.7", None), (1, "7.7.7.7", None), (2, "7.7.7.7", "XSS_ATTACK"),
+        (0, "8.8.8.8", None), (600, "9.9.9.9", "XSS_ATTACK")])]
+    schema = StructType([StructField(f.name, f.dataType) for f in STORED_ALERT])
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/alerts")
+    events = incidents.incident_events(spark.readStream.schema(schema).parquet(f"{folder}/alerts"))
+    query = incidents.start_incident_log(events, f"{folder}/incidents", f"{folder}/checkpoint")
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+    found = spark.read.parquet(f"{folder}/incidents").select(
+        "source_ip", "event", ((F.unix_micros("event_time") - F.unix_micros(F.lit(T0))) / 60_000_000).cast("int"), "alert_count")
+    assert sorted(map(tuple, found.collect())) == [
+        ("5.5.5.5", "CLOSED", 30, 3), ("5.5.5.5", "ESCALATED", 0, 3), ("5.5.5.5", "OPENED", 0, 3),
+        ("6.6.6.6", "CLOSED", 31, 3), ("6.6.6.6", "OPENED", 0, 2),
+        ("7.7.7.7", "CLOSED", 32, 3), ("7.7.7.7", "ESCALATED", 2, 3), ("7.7.7.7", "OPENED", 0, 1),
+        ("8.8.8.8", "CLOSED", 30, 1), ("8.8.8.8", "OPENED", 0, 1)]

@@ -1,15 +1,15 @@
 """Live incidents: opened, escalated and closed once per attacking address and attack wave.
 
-The stream is first counted per address and time. Such a count
+The stream is first counted per address, time and attack type. Such a count
 is released when the watermark has passed its time, so the incident logic
 gets every address's alerts in time order, none of them twice, and keeps only
-a few numbers for each open incident.
+a few numbers for each open incident. It returns one row for an incident's
+events of a micro-batch; Spark makes one row per event of it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from operator import itemgetter
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -20,8 +20,10 @@ from vigil.functions.time import duration_micros
 from vigil.session import ROCKSDB, STATE_STORE
 from vigil.streaming import live
 
-EVENTS = "source_ip string, opened_at long, event string, event_time long, alert_count long"
-OPENED, ESCALATED, CLOSED = "OPENED", "ESCALATED", "CLOSED"
+#: The events of an incident in one micro-batch: their times and the alerts up to each, null for the others.
+CHANGE = Row("source_ip", "opened_at", "opened_count", "escalated_at", "escalated_count", "closed_at", "closed_count")
+CHANGES = "source_ip string, " + ", ".join(f"{name} long" for name in CHANGE[1:])
+NO_EVENT = None, None
 
 
 class IncidentLog(StatefulProcessor):
@@ -37,31 +39,41 @@ class IncidentLog(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         """Take up the address's next alerts, all of them later than those before."""
-        now = self.incident.get()
-        if now:
-            self.handle.deleteTimer(self.expiry(now[1]))
-        for _, at, alerts, first_type, last_type in sorted(rows, key=itemgetter(1)):
+        kept = now = self.incident.get()
+        if kept:
+            self.handle.deleteTimer(self.expiry(kept[1]))
+        times = {}
+        for _, at, attack_type, alerts in rows:
+            count, types = times.get(at, (0, ()))
+            new = attack_type is not None and attack_type not in types
+            times[at] = count + alerts, (*types, attack_type) if new else types
+        opened_count, escalation = None, NO_EVENT
+        for at, (alerts, types) in sorted(times.items()):
+            first_type = types[0] if types else None
             if now and at > now[1] + self.gap:
-                yield self.event(key, now, CLOSED, now[1] + self.gap)
-                now = None
+                yield CHANGE(key[0], now[0], opened_count, *escalation, *self.closing(now))
+                now, opened_count, escalation = None, None, NO_EVENT
             opened_at, _, count, attack_type, escalated = now or (at, at, 0, first_type, False)
-            varied = escalated or not first_type == last_type == attack_type
-            new, now = not now, (opened_at, at, count + alerts, attack_type, varied)
-            if new:
-                yield self.event(key, now, OPENED, at)
-            if varied and not escalated:
-                yield self.event(key, now, ESCALATED, at)
+            count += alerts
+            if not now:
+                opened_count = count
+            if not escalated and (len(types) > 1 or first_type != attack_type):
+                escalated, escalation = True, (at, count)
+            now = opened_at, at, count, attack_type, escalated
         if self.expiry(now[1]) <= timerValues.getCurrentWatermarkInMs():
-            yield self.event(key, now, CLOSED, now[1] + self.gap)
-            self.incident.clear()
+            yield CHANGE(key[0], now[0], opened_count, *escalation, *self.closing(now))
+            if kept:
+                self.incident.clear()
         else:
             self.incident.update(now)
             self.handle.registerTimer(self.expiry(now[1]))
+            if opened_count or escalation != NO_EVENT:
+                yield CHANGE(key[0], now[0], opened_count, *escalation, *NO_EVENT)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         now = self.incident.get()
         if now:
-            yield self.event(key, now, CLOSED, now[1] + self.gap)
+            yield CHANGE(key[0], now[0], None, *NO_EVENT, *self.closing(now))
             self.incident.clear()
 
     def close(self) -> None:
@@ -71,9 +83,9 @@ class IncidentLog(StatefulProcessor):
         """The first watermark, in milliseconds, by which every alert that could prolong the incident is in."""
         return -(-(last_at + self.gap) // 1000)
 
-    @staticmethod
-    def event(key, incident, name: str, at: int) -> Row:
-        return Row(source_ip=key[0], opened_at=incident[0], event=name, event_time=at, alert_count=incident[2])
+    def closing(self, incident) -> tuple[int, int]:
+        """Time and alert count of the event that closes ``incident``."""
+        return incident[1] + self.gap, incident[2]
 
 
 def incident_events(alerts: DataFrame, gap: str = "30 minutes", watermark: str = "10 minutes") -> DataFrame:
@@ -89,11 +101,14 @@ def incident_events(alerts: DataFrame, gap: str = "30 minutes", watermark: str =
     streaming state is in RocksDB.
     """
     counted = alerts.filter(has_address(F.col("source_ip"))).withWatermark("alert_time", watermark).groupBy(
-        "source_ip", "alert_time").agg(F.count(F.lit(1)).alias("alerts"), F.min("attack_type").alias("first_type"),
-                                       F.max("attack_type").alias("last_type"))
-    rows = counted.select("source_ip", F.unix_micros("alert_time").alias("at"), "alerts", "first_type", "last_type")
-    events = rows.groupBy("source_ip").transformWithState(IncidentLog(duration_micros(gap)), EVENTS, "Append", "EventTime")
-    return events.withColumns({"opened_at": F.timestamp_micros("opened_at"), "event_time": F.timestamp_micros("event_time")})
+        "source_ip", "alert_time", "attack_type").agg(F.count(F.lit(1)).alias("alerts"))
+    rows = counted.select("source_ip", F.unix_micros("alert_time").alias("at"), "attack_type", "alerts")
+    changes = rows.groupBy("source_ip").transformWithState(IncidentLog(duration_micros(gap)), CHANGES, "Append", "EventTime")
+    events = changes.select("source_ip", "opened_at", F.stack(
+        F.lit(3), F.lit("OPENED"), "opened_at", "opened_count", F.lit("ESCALATED"), "escalated_at", "escalated_count",
+        F.lit("CLOSED"), "closed_at", "closed_count").alias("event", "event_time", "alert_count"))
+    return events.filter("alert_count is not null").withColumns(
+        {"opened_at": F.timestamp_micros("opened_at"), "event_time": F.timestamp_micros("event_time")})
 
 
 def start_incident_log(events: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
