op8_personal_data: search only the texts that training uses

Symptom: op8_personal_data spent 540 CPU seconds per GB, about three quarters of them in the two training stages (123 s and 89 s of task time over 0.51 GB), though training uses at most 20,000 documents and a fifth of the corpus.
Evidence: Training exploded the column of strict matches, so Spark added a filter by that column's size and moved it down to the scan, below the join that picks the documents. Stack samples showed the strict patterns running on every text there. The quick test for texts worth a search also ran below the join, and took several times as long as reading the texts.
Fix: The strict matches are exploded where they are computed, which adds no filter. The training documents are picked by a filter up to the last chosen id instead of a join, so that it comes before any look at the texts. The quick test begins with one character class instead of three alternatives. Results are the same.
Effect: at 0.6 GB of input CPU 585 -> 296 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 4042 -> 1133 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 30.25 -> 30.25 GB, longest task 30 -> 15 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 296 -> 199 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -32,7 +32,9 @@ LOOSE = {
     "card": r"(?<![0-9])(?<![0-9][ .-])[0-9](?:[ .-]?[0-9]){12,18}(?![ .-]?[0-9])",
     "phone": r"(?<![0-9A-Za-z])(?:\+|00)?[0-9]{0,3}[ .-]?\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9A-Za-z])",
 }
-LOOSE_HINT = r"@|[\[(]at[\])]|[0-9][ .()\[\]-]*+[0-9][ .()\[\]-]*+[0-9][ .()\[\]-]*+[0-9]"
+#: What a text must contain at least for any format: an at sign, a bracketed "at" or four digits with little between
+#: them. All begin with one character class, which passes over other characters faster than three alternatives.
+LOOSE_HINT = r"[@\[(0-9](?:(?<=@)|(?<=[\[(])at[\])]|(?<=[0-9])[ .()\[\]-]*+[0-9][ .()\[\]-]*+[0-9][ .()\[\]-]*+[0-9])"
 
 CUES = {
     "email": r"(?i)(?:mail|contact|write|address)\W*$", "ip": r"(?i)(?:\bip|host|server|from|address)\W*$",
@@ -193,7 +195,8 @@ def examples(docs: DataFrame, text: str) -> DataFrame:
              | ((x["kind"] == KINDS.index("phone")) & ~x["digits"].between(8, 15)))
     wrong = found.filter(~known & (inside | fails)).select("x.*", F.lit(0.0).alias("label"))
 
-    spans = rows.select("text", F.explode("strict").alias("s"))
+    # Exploding the column "strict" would make Spark filter by its size, and for that search every text of ``docs``.
+    spans = rows.select("text", F.explode(all_strict(F.col("text"))).alias("s"))
     start, end = F.col("s.start"), F.col("s.end")
     before = F.substring("text", F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT)))
     after = F.substring("text", end + 1, F.lit(CONTEXT))
@@ -205,6 +208,18 @@ def examples(docs: DataFrame, text: str) -> DataFrame:
     return wrong.unionByName(made.select("x.*", (x["kind"] == F.col("form.kind")).cast("double").alias("label")))
 
 
+def first_by_hash(docs: DataFrame, count: int) -> DataFrame:
+    """All rows of the ``count`` documents whose ids come first by their hash; rows without an id are left out.
+
+    The last of these ids bounds them, so that a filter finds their rows before anything looks at the texts.
+    """
+    key = F.xxhash64("doc_id")
+    ids = docs.select("doc_id").distinct().select(key.alias("key"), "doc_id").orderBy("key", "doc_id").limit(count)
+    last_key, last_id = ids.orderBy(F.desc("key"), F.desc("doc_id")).first() or (None, None)
+    return docs.filter(F.col("doc_id").isNotNull() & ((key < F.lit(last_key)) | (
+        (key == F.lit(last_key)) & (F.col("doc_id") <= F.lit(last_id)))))
+
+
 def fit(docs: DataFrame, text: str = "text", max_docs: int = 20_000, precision: float = 0.99) -> Detector:
     """Train on the :func:`examples` of at most ``max_docs`` documents, chosen by a hash of the id.
 
@@ -212,8 +227,7 @@ def fit(docs: DataFrame, text: str = "text", max_docs: int = 20_000, precision:
     and sets the threshold of each kind to ``precision``.
     """
     aside = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0
-    chosen = docs.filter(~aside).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
-    table = examples(docs.join(F.broadcast(chosen), "doc_id"), text)
+    table = examples(first_by_hash(docs.filter(~aside), max_docs), text)
     data = np.array([tuple(r) for r in table.select(*FEATURES, "label").collect()], float).reshape(-1, len(FEATURES) + 1)
     data = data[np.lexsort(data.T)]
     trees = boosting.train(data[:, :-1], data[:, -1], trees=20, depth=3, rate=0.4)
